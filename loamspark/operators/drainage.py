@@ -25,36 +25,45 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def accumulate(edges: DataFrame) -> DataFrame:
-    """Number of cells whose path passes through each cell, itself included.
+def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float = 0.0) -> DataFrame:
+    """Combines ``value`` over every cell upstream of each cell, itself included.
 
-    ``edges(grid_id, r, c, to_r, to_c)`` has one row per cell (``to_*`` null at
-    a root).  In round k, ``p`` points 2^k steps downstream and ``a`` counts
-    the cells fewer than 2^k steps upstream; a round adds ``a(u)`` to
-    ``a(p(u))`` and sets ``p <- p(p)``.  Hot targets (outlets collecting many
-    pointers) are summed with map-side partial aggregation.
+    ``edges(grid_id, r, c, to_r, to_c, <value>)`` has one row per cell
+    (``to_*`` null at a root).  ``how='sum'`` adds the values; ``how='min'``
+    takes the least ``value(x) - step * d(x, y)`` over upstream cells x at
+    d steps.  In round k, ``p`` points 2^k steps downstream and ``a``
+    combines the cells fewer than 2^k steps upstream; a round folds ``a(u)``
+    into ``a(p(u))`` and sets ``p <- p(p)``.  Hot targets (outlets collecting
+    many pointers) are combined with map-side partial aggregation.
     """
     state = _checkpoint(
-        edges.select("grid_id", "r", "c", F.col("to_r").alias("pr"), F.col("to_c").alias("pc"), F.lit(1).cast("long").alias("a"))
+        edges.select("grid_id", "r", "c", F.col("to_r").alias("pr"), F.col("to_c").alias("pc"), F.col(value).alias("a"))
     )
-    for _ in range(MAX_ROUNDS):
+    for k in range(MAX_ROUNDS):
         active = state.where(F.col("pr").isNotNull())
         if active.isEmpty():
-            return state.select("grid_id", "r", "c", "a")
-        add = active.groupBy("grid_id", F.col("pr").alias("r"), F.col("pc").alias("c")).agg(F.sum("a").alias("_add"))
+            return state.select("grid_id", "r", "c", F.col("a").alias(value))
+        target = active.groupBy("grid_id", F.col("pr").alias("r"), F.col("pc").alias("c"))
+        if how == "sum":
+            add = target.agg(F.sum("a").alias("_add"))
+            folded = F.col("a") + F.coalesce(F.col("_add"), F.lit(0))
+        else:
+            add = target.agg((F.min("a") - F.lit(step * float(2**k))).alias("_add"))
+            folded = F.least(F.col("a"), F.col("_add"))
         nxt = state.select("grid_id", F.col("r").alias("pr"), F.col("c").alias("pc"), F.col("pr").alias("_ppr"), F.col("pc").alias("_ppc"))
         state = _checkpoint(
             state.join(add, ["grid_id", "r", "c"], "left")
             .join(nxt, ["grid_id", "pr", "pc"], "left")
-            .select(
-                "grid_id", "r", "c",
-                F.col("_ppr").alias("pr"), F.col("_ppc").alias("pc"),
-                (F.col("a") + F.coalesce(F.col("_add"), F.lit(0))).alias("a"),
-            )
+            .select("grid_id", "r", "c", F.col("_ppr").alias("pr"), F.col("_ppc").alias("pc"), folded.alias("a"))
         )
     raise RuntimeError("drainage graph has a cycle or a path longer than 2^64 cells")
 
 
+def accumulate(edges: DataFrame) -> DataFrame:
+    """Number of cells whose path passes through each cell, itself included (column ``a``)."""
+    return reduce_upstream(edges.withColumn("a", F.lit(1).cast("long")), "a", "sum")
+
+
 def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     """Label of the first seed cell met on each cell's downstream path (itself included).
 

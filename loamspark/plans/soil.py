@@ -319,3 +319,76 @@ def overlapping_downloads(spark: SparkSession, folder: str) -> DataFrame:
         F.count_distinct("download").alias("n_downloads"), F.count(F.lit(1)).alias("n_rows")
     )
     return out.where(F.col("n_downloads") >= 2)
+
+
+# ---------------------------------------------------------------------------
+# Smooth trend of the daily median ET (local quadratic regression)
+
+#: Number of tasks the trend evaluation is spread over.
+TREND_CHUNKS = 8
+
+
+def loess_at(x, y, x0s, span: float = 0.75):
+    """Local quadratic fit with tricube weights, evaluated at each of ``x0s``.
+
+    For each x0, ``q = floor(span n)`` (at least 3, at most n) and ``d`` is the
+    q-th smallest ``|x - x0|``; weights ``(1 - (|x - x0| / d)^3)^3`` inside d.
+    """
+    import numpy as np
+
+    x = np.asarray(x, dtype="float64")
+    y = np.asarray(y, dtype="float64")
+    n = len(x)
+    q = int(min(max(int(np.floor(span * n)), 3), n))
+    out = np.full(len(x0s), np.nan)
+    if n == 0:
+        return out
+    for i, x0 in enumerate(x0s):
+        u = x - x0
+        dist = np.abs(u)
+        d = np.partition(dist, q - 1)[q - 1]
+        if d <= 0:
+            continue
+        w = np.where(dist < d, (1.0 - (dist / d) ** 3) ** 3, 0.0)
+        design = np.column_stack([np.ones(n), u, u * u]) * np.sqrt(w)[:, None]
+        beta = np.linalg.lstsq(design, y * np.sqrt(w), rcond=None)[0]
+        out[i] = beta[0]
+    return out
+
+
+def smooth_trend(points: DataFrame, x: str, y: str, span: float = 0.75, chunks: int = TREND_CHUNKS) -> DataFrame:
+    """Fitted local-quadratic trend at every point of a daily series.
+
+    With span 0.75 every fit uses three quarters of the series, so each task
+    receives the series as context and evaluates its own share of points
+    (``x mod chunks``).  The series has one point per calendar day, so its
+    length is bounded by the calendar span, not by the data volume.
+    """
+    import pandas as pd
+
+    pts = points.select(F.col(x).cast("double").alias("x"), F.col(y).cast("double").alias("y")).where(
+        F.col("y").isNotNull()
+    )
+    context = pts.select("x", "y", F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("chunk"), F.lit(False).alias("own"))
+    own = pts.select("x", "y", F.pmod(F.col("x").cast("long"), F.lit(chunks)).cast("int").alias("chunk"), F.lit(True).alias("own"))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        ctx = pdf[~pdf["own"]]
+        mine = pdf[pdf["own"]]
+        fitted = loess_at(ctx["x"].to_numpy(), ctx["y"].to_numpy(), mine["x"].to_numpy(), span)
+        return pd.DataFrame({"x": mine["x"].to_numpy(), "y": mine["y"].to_numpy(), "fitted": fitted})
+
+    return context.unionByName(own).groupBy("chunk").applyInPandas(run, "x double, y double, fitted double")
+
+
+def et_smooth_trend(spark: SparkSession, folder: str, span: float = 0.75) -> DataFrame:
+    """Smooth trend of the daily median dry-day ET."""
+    band = dry_day_et_frame(spark, folder).select(
+        F.datediff("day", F.lit("1970-01-01").cast("date")).alias("x"), F.col("et_p50").alias("y")
+    )
+    trend = smooth_trend(band, "x", "y", span)
+    return trend.select(
+        F.date_add(F.lit("1970-01-01").cast("date"), F.col("x").cast("int")).alias("day"),
+        F.col("y").alias("et_p50"),
+        F.when(~F.isnan("fitted"), F.col("fitted")).alias("fitted"),
+    )

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamspark.operators import drainage, grid
+from loamspark.operators.breach import breach
 from loamspark.operators.grid import KEY, NODATA
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
@@ -84,6 +85,11 @@ def accumulation(valid: DataFrame) -> DataFrame:
     return drainage.accumulate(directions(valid)).withColumnRenamed("a", "acc")
 
 
+def breach_depressions(spark: SparkSession, folder: str) -> DataFrame:
+    """Surface lowered along paths out of every closed depression, so every cell drains to an edge."""
+    return breach(cells(spark, folder))
+
+
 def flow_accumulation(spark: SparkSession, folder: str) -> DataFrame:
     """Cells draining through each cell along the D8 graph, itself included."""
     return accumulation(cells(spark, folder))
@@ -250,3 +256,24 @@ def regrid_dem_bilinear(spark: SparkSession, folder: str) -> DataFrame:
         (2 * F.col("c") + F.col("_t.j")).cast("int").alias("c"),
         v.alias("v"),
     )
+
+
+def conditioned_surface(valid: DataFrame, sigma: float = 3.0) -> DataFrame:
+    """The surface the drainage jobs use: smoothed, single pits filled, depressions breached."""
+    smoothed = grid.gaussian_smooth(valid, sigma)
+    filled = grid.fill_pits(smoothed).select(*KEY, "v")
+    return drainage._checkpoint(breach(filled))
+
+
+def watershed_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """The delineation job: condition the grid, derive streams, snap outlets, label and dissolve.
+
+    Writes the cell labels and the watershed polygons; returns the polygons.
+    """
+    from loamspark.operators.dissolve import dissolve
+
+    surface = conditioned_surface(cells(spark, folder))
+    d = Drainage(surface, outlets(spark, folder))
+    labels = publish(d.labels(), "watershed_labels", out_dir, partition_by=["grid_id"])
+    polygons = dissolve(labels, "outlet_id").select("grid_id", "outlet_id", "n_cells", "area", "rings")
+    return publish(polygons, "watershed_polygons", out_dir)

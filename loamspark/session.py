@@ -28,9 +28,11 @@ RECOMMENDED_CONF = {
 OUTPUT_DIR_CONF = "spark.loamspark.outputDir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loamspark") -> SparkSession:
+def build_session(
+    master: str = "local[*]", shuffle_partitions: int = 8, app: str = "loamspark", driver_memory: str = "16g"
+) -> SparkSession:
     """A session with the settings the jobs expect (for scripts and tests)."""
-    builder = SparkSession.builder.master(master).appName(app)
+    builder = SparkSession.builder.master(master).appName(app).config("spark.driver.memory", driver_memory)
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))

@@ -1,0 +1,73 @@
+"""Versioned tables: upserts on plain Parquet without a table format.
+
+A table lives in one folder with a sub-folder per micro-batch
+(``batch_id=<n>``).  A batch writes the new versions of the keys it touched;
+readers take, per version key, the rows of the newest batch that wrote
+that key (recorded in a small manifest, so a key whose new version is
+empty is also replaced).  A batch whose folder already holds a committed
+write (``_SUCCESS``) is skipped, so a batch replayed after a restart is not
+written twice; an interrupted write leaves only uncommitted temporary files,
+which readers ignore.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def _committed(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] | None = None) -> None:
+    """Writes ``df`` as batch ``batch_id`` of the table at ``path`` (once)."""
+    target = f"{path}/batch_id={batch_id}"
+    if _committed(df.sparkSession, target):
+        return
+    writer = df.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(target)
+
+
+def read_all(spark: SparkSession, path: str, schema_df: DataFrame | None = None) -> DataFrame | None:
+    """Every committed row of the table with its ``batch_id``; None before the first write."""
+    if not _exists(spark, path):
+        return None
+    return spark.read.option("basePath", path).parquet(path)
+
+
+class VersionedTable:
+    """Rows versioned per ``version_key`` (for example a download or an aggregate key)."""
+
+    def __init__(self, path: str, version_key: Sequence[str]):
+        self.path = path.rstrip("/")
+        self.version_key = list(version_key)
+        self.rows_path = self.path + "/rows"
+        self.manifest_path = self.path + "/manifest"
+
+    def write(self, rows: DataFrame, touched: DataFrame, batch_id: int) -> None:
+        """New rows for the keys in ``touched`` (which replace all their older rows)."""
+        write_batch(rows, self.rows_path, batch_id)
+        write_batch(touched.select(*self.version_key).distinct(), self.manifest_path, batch_id)
+
+    def read(self, spark: SparkSession) -> DataFrame | None:
+        rows = read_all(spark, self.rows_path)
+        manifest = read_all(spark, self.manifest_path)
+        if rows is None or manifest is None:
+            return None
+        latest = manifest.groupBy(*self.version_key).agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(latest, [*self.version_key, "batch_id"], "left_semi").drop("batch_id")
