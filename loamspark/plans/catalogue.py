@@ -92,3 +92,14 @@ def observation_facts(spark: SparkSession, folder: str, out_dir: str | None = No
     facts = observation_rows(ingest_frame(spark, folder))
     table = append_observations(spark, facts, observation_table_path(spark, out_dir))
     return table.join(facts.select(*KEY), KEY, "left_semi")
+
+
+# Reference SQL (DuckDB); the test suite compares the jobs above with it.
+
+EQUIPMENT_CATALOGUE_SQL = r"""
+SELECT CAST(plot AS VARCHAR) || subplot || '_' || sensor AS equipment_id, CAST(plot AS VARCHAR) || subplot AS site,
+       CAST(plot AS INT) AS plot, subplot, sensor, min(logger) AS logger,
+       CASE WHEN sensor = 'Sentek' THEN ['VWC_2','VWC_12','VWC_22','VWC_32','VWC_42','VWC_52','VWC_62','VWC_72','VWC_82']
+            ELSE []::VARCHAR[] END AS variables
+FROM plot_design GROUP BY plot, subplot, sensor
+"""

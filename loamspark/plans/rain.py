@@ -49,3 +49,26 @@ def find_dry_days(rows: DataFrame, by: str = "station", order: str = "day", valu
 def dry_days(spark: SparkSession, folder: str) -> DataFrame:
     """Dry days per rain station."""
     return find_dry_days(rain_rows(spark, folder))
+
+
+# Reference SQL (DuckDB); the test suite compares the jobs above with it.
+
+RAIN_MONTHLY_TOTALS_SQL = r"""
+WITH r AS (SELECT DISTINCT station, day, prcp FROM daily_rain)
+SELECT station, year(day) AS year, month(day) AS month,
+       CASE WHEN count(prcp) = count(*) THEN sum(prcp) * 25.4 END AS prcp_mm,
+       count(DISTINCT day) AS n_days,
+       day(last_day(min(day))) - count(DISTINCT day) AS n_missing
+FROM r GROUP BY station, year(day), month(day)
+"""
+
+DRY_DAYS_SQL = r"""
+WITH r AS (SELECT DISTINCT station, day, prcp FROM daily_rain),
+f AS (SELECT station, day, prcp, CASE WHEN prcp IS NULL THEN NULL WHEN prcp > 0 THEN 1 ELSE 0 END AS flag FROM r),
+w AS (
+  SELECT station, day,
+         lag(flag) OVER (PARTITION BY station ORDER BY day, prcp NULLS FIRST) + flag
+         + lead(flag) OVER (PARTITION BY station ORDER BY day, prcp NULLS FIRST) AS total
+  FROM f)
+SELECT DISTINCT station, day FROM w WHERE total = 0
+"""

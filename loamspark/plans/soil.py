@@ -392,3 +392,95 @@ def et_smooth_trend(spark: SparkSession, folder: str, span: float = 0.75) -> Dat
         F.col("y").alias("et_p50"),
         F.when(~F.isnan("fitted"), F.col("fitted")).alias("fitted"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB); the test suite compares the jobs above with it.
+
+_COMPLETE_ROWS = " AND ".join(f"vwc_{d} IS NOT NULL" for d in DEPTHS)
+_STORAGE_SUM = " + ".join(f"vwc_{d} / 100.0 * {LAYER_THICKNESS[d]}" for d in DEPTHS)
+_VWC_LIST = ", ".join(f"vwc_{d}" for d in DEPTHS)
+
+USABLE_PROFILE_CTE = rf"""
+usable AS (
+  SELECT TRY_CAST(logged_at AS TIMESTAMP) + INTERVAL 5 HOUR AS ts,
+         TRY_CAST(regexp_extract(site, '^[0-9]+') AS INT) AS plot,
+         NULLIF(regexp_extract(site, '^[0-9]+([A-Za-z]+)$', 1), '') AS subplot,
+         {_VWC_LIST}, download, station
+  FROM soil_profile
+  WHERE regexp_matches(logged_at, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$')
+    AND TRY_CAST(logged_at AS TIMESTAMP) IS NOT NULL AND {_COMPLETE_ROWS}),
+long AS (
+  SELECT ts, plot, subplot, CAST(substr(name, 5) AS INT) AS depth, vwc, download, station
+  FROM (UNPIVOT usable ON {_VWC_LIST} INTO NAME name VALUE vwc)),
+storage AS (
+  SELECT ts, plot, subplot, sum({_STORAGE_SUM}) AS storage FROM usable GROUP BY ts, plot, subplot)
+"""
+
+SOIL_PROFILE_LONG_SQL = "WITH " + USABLE_PROFILE_CTE + "SELECT ts, plot, subplot, depth, vwc, download, station FROM long"
+
+SOIL_STORAGE_SERIES_SQL = "WITH " + USABLE_PROFILE_CTE + "SELECT ts, plot, subplot, storage FROM storage"
+
+HOURLY_STORAGE_MEANS_SQL = "WITH " + USABLE_PROFILE_CTE + r"""
+SELECT plot, subplot, CAST(ts AS DATE) AS day, hour(ts) AS hour, avg(storage) AS storage_mean, count(*) AS n
+FROM storage GROUP BY plot, subplot, CAST(ts AS DATE), hour(ts)
+"""
+
+PLOT_DAILY_ET_SQL = "WITH " + USABLE_PROFILE_CTE + r""",
+hourly AS (
+  SELECT plot, subplot, CAST(ts AS DATE) AS day, hour(ts) AS hour, avg(storage) AS s
+  FROM storage GROUP BY plot, subplot, CAST(ts AS DATE), hour(ts)),
+days AS (
+  SELECT plot, subplot, day,
+         max(CASE WHEN hour = 0 THEN s END) AS s0, max(CASE WHEN hour = 4 THEN s END) AS s4
+  FROM hourly WHERE hour IN (0, 4) GROUP BY plot, subplot, day
+  HAVING count(*) FILTER (WHERE hour = 0) > 0 AND count(*) FILTER (WHERE hour = 4) > 0),
+sub AS (
+  SELECT plot, subplot, day,
+         s0 - lead(s0) OVER (PARTITION BY plot, subplot, year(day) ORDER BY day) + 24.0 * ((s4 - s0) / 4.0) AS et_sub
+  FROM days)
+SELECT plot, day, CASE WHEN count(et_sub) = count(*) THEN avg(et_sub) END AS et, CAST(count(*) AS INT) AS n_subplots
+FROM sub GROUP BY plot, day
+"""
+
+VWC_DAILY_DEPTH_BAND_SQL = "WITH " + USABLE_PROFILE_CTE + r"""
+SELECT CAST(ts AS DATE) AS day, depth,
+       quantile_cont(vwc, 0.025) AS vwc_p025, quantile_cont(vwc, 0.5) AS vwc_p50,
+       quantile_cont(vwc, 0.975) AS vwc_p975, max(ts) AS last_ts
+FROM long GROUP BY CAST(ts AS DATE), depth
+"""
+
+STORAGE_DAILY_BAND_SQL = "WITH " + USABLE_PROFILE_CTE + r"""
+SELECT CAST(ts AS DATE) AS day,
+       quantile_cont(storage, 0.025) AS storage_p025, quantile_cont(storage, 0.5) AS storage_p50,
+       quantile_cont(storage, 0.975) AS storage_p975
+FROM storage GROUP BY CAST(ts AS DATE)
+"""
+
+SENSOR_UPTIME_DAILY_SQL = rf"""
+WITH p AS (
+  SELECT site, TRY_CAST(logged_at AS TIMESTAMP) AS ts, {_VWC_LIST} FROM soil_profile
+  WHERE regexp_matches(logged_at, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$') AND TRY_CAST(logged_at AS TIMESTAMP) IS NOT NULL),
+l AS (SELECT site, ts, CAST(substr(name, 5) AS INT) AS depth, vwc FROM p UNPIVOT INCLUDE NULLS (vwc FOR name IN ({_VWC_LIST})))
+SELECT site, CAST(ts AS DATE) AS day, depth, count(DISTINCT ts) AS n_times,
+       count(DISTINCT ts) FILTER (WHERE vwc IS NOT NULL) AS n_values,
+       count(DISTINCT ts) FILTER (WHERE vwc IS NOT NULL) / 48.0 AS share
+FROM l GROUP BY site, CAST(ts AS DATE), depth
+"""
+
+OVERLAPPING_DOWNLOADS_SQL = r"""
+WITH p AS (
+  SELECT site, TRY_CAST(logged_at AS TIMESTAMP) AS logged_at, download FROM soil_profile
+  WHERE regexp_matches(logged_at, '^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$') AND TRY_CAST(logged_at AS TIMESTAMP) IS NOT NULL)
+SELECT site, logged_at, count(DISTINCT download) AS n_downloads, count(*) AS n_rows
+FROM p GROUP BY site, logged_at HAVING count(DISTINCT download) >= 2
+"""
+
+SOIL_PROFILE_REJECTS_SQL = rf"""
+SELECT *, CASE WHEN NOT coalesce(regexp_matches(logged_at, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$'), false)
+                     OR TRY_CAST(logged_at AS TIMESTAMP) IS NULL THEN 'bad_time'
+               ELSE 'missing_depth' END AS reason
+FROM soil_profile
+WHERE NOT coalesce(regexp_matches(logged_at, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$'), false)
+   OR TRY_CAST(logged_at AS TIMESTAMP) IS NULL OR NOT ({_COMPLETE_ROWS})
+"""

@@ -358,3 +358,104 @@ def gauge_gap_report(spark: SparkSession, folder: str) -> DataFrame:
         "gauge", "year", "n_value", "n_null", "n_zero", "n_missing",
         F.coalesce(F.col("n_bad"), F.lit(0)).cast("long").alias("n_bad"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB, input tables as views under their names); the test
+# suite compares the jobs above with it.
+
+FLOW_DAYS_CTE = r"""
+flow_parsed AS (
+  SELECT trim(gauge) AS gauge, flow_cf,
+         regexp_extract(trim(day), '^(\d{1,2})-([A-Za-z]{3})-(\d{2})$', 1) AS dd,
+         lower(regexp_extract(trim(day), '^(\d{1,2})-([A-Za-z]{3})-(\d{2})$', 2)) AS mon,
+         regexp_extract(trim(day), '^(\d{1,2})-([A-Za-z]{3})-(\d{2})$', 3) AS yy
+  FROM daily_flow),
+flow_typed AS (
+  SELECT gauge, flow_cf,
+         CASE WHEN coalesce(list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], mon), 0) > 0
+              THEN TRY_CAST(printf('%04d-%02d-%02d',
+                     CASE WHEN CAST(yy AS INT) >= 69 THEN 1900 ELSE 2000 END + CAST(yy AS INT),
+                     list_position(['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec'], mon),
+                     CAST(dd AS INT)) AS DATE) END AS day
+  FROM flow_parsed),
+flow_days AS (
+  SELECT gauge, day,
+         CASE WHEN count(flow_cf) = count(*) AND min(flow_cf) = max(flow_cf) THEN min(flow_cf) END AS flow_cf
+  FROM flow_typed WHERE day IS NOT NULL GROUP BY gauge, day)
+"""
+
+PARSE_DAILY_FLOW_SQL = "WITH " + FLOW_DAYS_CTE + "SELECT gauge, day, flow_cf FROM flow_days"
+
+PAIRED_CFS_CTE = FLOW_DAYS_CTE + r""",
+pair_cfs AS (
+  SELECT k.pair_id, f.day,
+         max(CASE WHEN k.role = 'treatment' THEN f.flow_cf / 86400.0 END) AS t,
+         max(CASE WHEN k.role = 'control' THEN f.flow_cf / 86400.0 END) AS c
+  FROM flow_days f JOIN catchments k ON trim(k.gauge) = f.gauge
+  GROUP BY k.pair_id, f.day
+  HAVING t IS NOT NULL AND c IS NOT NULL)
+"""
+
+PAIRED_DAILY_FLOW_SQL = "WITH " + FLOW_DAYS_CTE + r""",
+pair_mm AS (
+  SELECT k.pair_id, f.day,
+         max(CASE WHEN k.role = 'treatment' THEN f.flow_cf / k.area_m2 * 0.3048 * 0.3048 * 0.3048 * 1000 END) AS t,
+         max(CASE WHEN k.role = 'control' THEN f.flow_cf / k.area_m2 * 0.3048 * 0.3048 * 0.3048 * 1000 END) AS c
+  FROM flow_days f JOIN catchments k ON trim(k.gauge) = f.gauge
+  GROUP BY k.pair_id, f.day
+  HAVING t IS NOT NULL AND c IS NOT NULL AND year(f.day) >= 2007),
+rain AS (
+  SELECT station, day, CASE WHEN count(prcp) = count(*) AND min(prcp) = max(prcp) THEN min(prcp) END AS prcp
+  FROM (SELECT DISTINCT station, day, prcp FROM daily_rain) GROUP BY station, day),
+stations AS (SELECT DISTINCT pair_id, station FROM catchments)
+SELECT p.pair_id, p.day, p.t AS treatment_mm, p.c AS control_mm, r.prcp * 25.4 AS prcp_mm
+FROM pair_mm p JOIN stations s ON s.pair_id = p.pair_id LEFT JOIN rain r ON r.station = s.station AND r.day = p.day
+"""
+
+ANNUAL_SUMS_CTE = PAIRED_CFS_CTE + r""",
+annual AS (
+  SELECT pair_id, year(day) AS year, sum(t) AS t_sum, sum(c) AS c_sum
+  FROM pair_cfs WHERE abs(t - c) < 10 GROUP BY pair_id, year(day))
+"""
+
+PAIRED_ANNUAL_REGRESSION_SQL = "WITH " + ANNUAL_SUMS_CTE + r""",
+fit AS (
+  SELECT pair_id,
+         CASE WHEN max(c_sum) > min(c_sum) THEN regr_slope(t_sum, c_sum) END AS slope,
+         CASE WHEN max(c_sum) > min(c_sum) THEN regr_intercept(t_sum, c_sum) END AS intercept
+  FROM annual GROUP BY pair_id)
+SELECT a.pair_id, a.year, a.t_sum, a.c_sum, a.t_sum - a.c_sum AS diff, f.slope, f.intercept,
+       a.t_sum - (f.intercept + f.slope * a.c_sum) AS residual, a.year > 2012 AS after
+FROM annual a JOIN fit f USING (pair_id)
+"""
+
+PAIRED_CALIBRATION_PREDICTION_SQL = "WITH " + ANNUAL_SUMS_CTE + r""",
+cal AS (SELECT * FROM annual WHERE year <= 2012),
+fit AS (
+  SELECT pair_id,
+         CASE WHEN max(c_sum) > min(c_sum) THEN regr_slope(t_sum, c_sum) END AS slope,
+         CASE WHEN max(c_sum) > min(c_sum) THEN regr_intercept(t_sum, c_sum) END AS intercept
+  FROM cal GROUP BY pair_id)
+SELECT a.pair_id, a.year, a.t_sum, a.c_sum, f.intercept + f.slope * a.c_sum AS predicted,
+       a.t_sum - (f.intercept + f.slope * a.c_sum) AS residual, a.year > 2012 AS after
+FROM annual a LEFT JOIN fit f USING (pair_id)
+"""
+
+PAIRED_MONTHLY_DIFFERENCE_SQL = "WITH " + PAIRED_CFS_CTE + r"""
+SELECT pair_id, year(day) AS year, month(day) AS month, year(day) + month(day) / 12.0 AS t,
+       sum(t) AS t_sum, sum(c) AS c_sum, sum(t) - sum(c) AS diff
+FROM pair_cfs GROUP BY pair_id, year(day), month(day)
+HAVING abs(sum(t) - sum(c)) < 100000
+"""
+
+GAUGE_GAP_REPORT_SQL = "WITH " + FLOW_DAYS_CTE + r""",
+bad AS (SELECT gauge, count(*) AS n_bad FROM flow_typed WHERE day IS NULL GROUP BY gauge)
+SELECT f.gauge, year(f.day) AS year, count(f.flow_cf) AS n_value,
+       count(*) FILTER (WHERE f.flow_cf IS NULL) AS n_null,
+       count(*) FILTER (WHERE f.flow_cf = 0) AS n_zero,
+       date_diff('day', min(f.day), max(f.day)) + 1 - count(*) AS n_missing,
+       coalesce(any_value(b.n_bad), 0) AS n_bad
+FROM flow_days f LEFT JOIN bad b USING (gauge)
+GROUP BY f.gauge, year(f.day)
+"""

@@ -277,3 +277,82 @@ def watershed_job(spark: SparkSession, folder: str, out_dir: str | None = None)
     labels = publish(d.labels(), "watershed_labels", out_dir, partition_by=["grid_id"])
     polygons = dissolve(labels, "outlet_id").select("grid_id", "outlet_id", "n_cells", "area", "rings")
     return publish(polygons, "watershed_polygons", out_dir)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB); the test suite compares the jobs above with it.
+
+_D8_OFFSETS_SQL = "(VALUES " + ", ".join(
+    f"({dr}, {dc}, {k}, {'sqrt(2.0)' if dr and dc else '1.0'})" for k, (_, dr, dc) in enumerate(grid.D8)
+) + ") AS o(dr, dc, k, dist)"
+
+_NEIGHBOURS_CTE = rf"""
+cells AS (SELECT grid_id, r, c, v FROM dem_cells WHERE v <> -9999),
+nb AS (
+  SELECT a.grid_id, a.r, a.c, a.v, o.dr, o.dc, o.k, o.dist, b.v AS nv
+  FROM cells a CROSS JOIN {_D8_OFFSETS_SQL}
+  LEFT JOIN cells b ON b.grid_id = a.grid_id AND b.r = a.r + o.dr AND b.c = a.c + o.dc)
+"""
+
+DEM_GRID_SUMMARY_SQL = r"""
+SELECT grid_id, min(r) AS r_min, max(r) AS r_max, min(c) AS c_min, max(c) AS c_max,
+       count(*) FILTER (WHERE v <> -9999) AS n_valid,
+       (max(r) - min(r) + 1) * (max(c) - min(c) + 1) - count(*) FILTER (WHERE v <> -9999) AS n_nodata,
+       min(v) FILTER (WHERE v <> -9999) AS v_min, max(v) FILTER (WHERE v <> -9999) AS v_max,
+       avg(v) FILTER (WHERE v <> -9999) AS v_mean
+FROM dem_cells GROUP BY grid_id
+"""
+
+CLEAN_DEM_SQL = "SELECT grid_id, r, c, v + 1000.0 AS v FROM dem_cells WHERE v <> -9999"
+
+FILL_SINGLE_PITS_SQL = "WITH " + _NEIGHBOURS_CTE + r"""
+SELECT grid_id, r, c,
+       CASE WHEN count(nv) = 8 AND min(nv) > any_value(v) THEN min(nv) ELSE any_value(v) END AS v,
+       count(nv) = 8 AND min(nv) > any_value(v) AS filled
+FROM nb GROUP BY grid_id, r, c
+"""
+
+FLOW_DIRECTION_SQL = "WITH " + _NEIGHBOURS_CTE + r""",
+drops AS (SELECT grid_id, r, c, dr, dc, k, (v - nv) / dist AS drop FROM nb WHERE nv IS NOT NULL AND (v - nv) / dist > 0),
+best AS (
+  SELECT grid_id, r, c, dr, dc,
+         row_number() OVER (PARTITION BY grid_id, r, c ORDER BY drop DESC, k) AS rn
+  FROM drops)
+SELECT x.grid_id, x.r, x.c, x.r + b.dr AS to_r, x.c + b.dc AS to_c
+FROM cells x LEFT JOIN best b ON b.grid_id = x.grid_id AND b.r = x.r AND b.c = x.c AND b.rn = 1
+"""
+
+TERRAIN_SLOPE_SQL = "WITH " + _NEIGHBOURS_CTE + r""",
+w AS (
+  SELECT grid_id, r, c, count(nv) AS n,
+         max(nv) FILTER (WHERE dr = -1 AND dc = -1) AS z_nw, max(nv) FILTER (WHERE dr = -1 AND dc = 0) AS z_n,
+         max(nv) FILTER (WHERE dr = -1 AND dc = 1) AS z_ne, max(nv) FILTER (WHERE dr = 0 AND dc = -1) AS z_w,
+         max(nv) FILTER (WHERE dr = 0 AND dc = 1) AS z_e, max(nv) FILTER (WHERE dr = 1 AND dc = -1) AS z_sw,
+         max(nv) FILTER (WHERE dr = 1 AND dc = 0) AS z_s, max(nv) FILTER (WHERE dr = 1 AND dc = 1) AS z_se
+  FROM nb GROUP BY grid_id, r, c)
+SELECT grid_id, r, c,
+       degrees(atan(sqrt(pow(((z_ne + 2 * z_e + z_se) - (z_nw + 2 * z_w + z_sw)) / 8.0, 2)
+                       + pow(((z_sw + 2 * z_s + z_se) - (z_nw + 2 * z_n + z_ne)) / 8.0, 2)))) AS slope_deg
+FROM w WHERE n = 8
+"""
+
+RASTERIZE_OUTLETS_SQL = r"""
+WITH o AS (SELECT outlet_id, grid_id, CAST(floor(y) AS INT) AS r, CAST(floor(x) AS INT) AS c FROM outlets)
+SELECT o.grid_id, o.r, o.c, min(o.outlet_id) AS outlet_id, count(*) AS n_outlets
+FROM o JOIN dem_cells d ON d.grid_id = o.grid_id AND d.r = o.r AND d.c = o.c AND d.v <> -9999
+GROUP BY o.grid_id, o.r, o.c
+"""
+
+REGRID_DEM_BILINEAR_SQL = r"""
+WITH cells AS (SELECT grid_id, r, c, v FROM dem_cells WHERE v <> -9999),
+q AS (
+  SELECT a.grid_id, a.r, a.c, a.v AS v00, b.v AS v01, d.v AS v10, e.v AS v11
+  FROM cells a
+  JOIN cells b ON b.grid_id = a.grid_id AND b.r = a.r AND b.c = a.c + 1
+  JOIN cells d ON d.grid_id = a.grid_id AND d.r = a.r + 1 AND d.c = a.c
+  JOIN cells e ON e.grid_id = a.grid_id AND e.r = a.r + 1 AND e.c = a.c + 1),
+t AS (SELECT * FROM q CROSS JOIN (VALUES (1, 0.25), (2, 0.75)) AS y(i, fy) CROSS JOIN (VALUES (1, 0.25), (2, 0.75)) AS x(j, fx))
+SELECT grid_id, CAST(2 * r + i AS INT) AS r, CAST(2 * c + j AS INT) AS c,
+       v00 * (1 - fx) * (1 - fy) + v01 * fx * (1 - fy) + v10 * (1 - fx) * fy + v11 * fx * fy AS v
+FROM t
+"""
