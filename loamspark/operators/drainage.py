@@ -11,11 +11,15 @@ one round deep and a lost executor only recomputes the current round.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loamspark.session import checkpoint_dir
 
+_log = logging.getLogger(__name__)
+
 #: Rounds allowed before the graph is declared cyclic (2^64 exceeds any path).
 MAX_ROUNDS = 64
 
@@ -41,6 +45,8 @@ def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float
     )
     for k in range(MAX_ROUNDS):
         active = state.where(F.col("pr").isNotNull())
+        if _log.isEnabledFor(logging.DEBUG):
+            _log.debug("reduce_upstream round %d: %d active", k, active.count())
         if active.isEmpty():
             return state.select("grid_id", "r", "c", F.col("a").alias(value))
         target = active.groupBy("grid_id", F.col("pr").alias("r"), F.col("pc").alias("c"))
@@ -81,6 +87,8 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
     state = _checkpoint(state)
     for _ in range(MAX_ROUNDS):
         open_ = state.where(F.col("label").isNull() & F.col("pr").isNotNull())
+        if _log.isEnabledFor(logging.DEBUG):
+            _log.debug("labels round: %d open", open_.count())
         if open_.isEmpty():
             return state.where(F.col("label").isNotNull()).select("grid_id", "r", "c", "label")
         nxt = state.select(
