@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from loamspark.operators import drainage, grid
 from loamspark.operators.grid import D8, KEY, z
+from loamspark.session import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -103,9 +104,9 @@ def _exits(lab: DataFrame) -> DataFrame:
 
 def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Breached surface ``(grid_id, r, c, v)`` on which every cell drains to its grid edge."""
-    cur = drainage._checkpoint(cells.select(*KEY, F.col("v").cast("double").alias("v")))
+    cur = materialize(cells.select(*KEY, F.col("v").cast("double").alias("v")))
     for _ in range(max_rounds):
-        info = drainage._checkpoint(_surface_state(cur))
+        info = materialize(_surface_state(cur))
         pits = info.where(F.col("to_r").isNull() & ~F.col("edge"))
         if _log.isEnabledFor(logging.DEBUG):
             _log.debug("breach round: %d pits", pits.count())
@@ -115,11 +116,11 @@ def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROU
             *KEY, F.when(F.col("edge"), F.lit(OUTSIDE).cast("long")).otherwise(cell_id(F.col("r"), F.col("c"))).alias("label")
         )
         labels = drainage.first_label_downstream(info.select(*KEY, "to_r", "to_c"), seeds)
-        lab = drainage._checkpoint(info.join(labels, KEY))
+        lab = materialize(info.join(labels, KEY))
         hooks = _exits(lab)
         back = hooks.select("grid_id", F.col("label").alias("target"), F.col("target").alias("label"))
         mutual = hooks.join(back, ["grid_id", "label", "target"], "left_semi")
-        routed = drainage._checkpoint(
+        routed = materialize(
             hooks.join(mutual.select("grid_id", "label"), ["grid_id", "label"], "left_anti").unionByName(
                 mutual.where(F.col("label") > F.col("target"))
             )
@@ -139,5 +140,5 @@ def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROU
         new_r = F.when(start, F.col("br")).when(on, F.col("rev_r")).otherwise(F.col("to_r"))
         new_c = F.when(start, F.col("bc")).when(on, F.col("rev_c")).otherwise(F.col("to_c"))
         rerouted = routed_ptr.select(*KEY, "v", new_r.alias("to_r"), new_c.alias("to_c"))
-        cur = drainage._checkpoint(drainage.reduce_upstream(rerouted, "v", "min", epsilon))
+        cur = materialize(drainage.reduce_upstream(rerouted, "v", "min", epsilon))
     raise RuntimeError("breaching did not converge")

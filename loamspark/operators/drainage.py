@@ -5,7 +5,7 @@ whose paths can be thousands of cells long.  Following one step per join
 would need as many joins as the longest path; pointer jumping doubles the
 reach each round instead (``p <- p(p)``), so a path of length L takes
 ``log2 L`` rounds.  Each round is one aggregate and two joins, and its
-result is checkpointed to the shared checkpoint folder so the lineage stays
+result is written to the shared checkpoint folder and read back so the lineage stays
 one round deep and a lost executor only recomputes the current round.
 """
 
@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamspark.session import checkpoint_dir
+from loamspark.session import materialize
 
 _log = logging.getLogger(__name__)
 
@@ -24,11 +24,6 @@ _log = logging.getLogger(__name__)
 MAX_ROUNDS = 64
 
 
-def _checkpoint(df: DataFrame) -> DataFrame:
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float = 0.0) -> DataFrame:
     """Combines ``value`` over every cell upstream of each cell, itself included.
 
@@ -40,7 +35,7 @@ def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float
     into ``a(p(u))`` and sets ``p <- p(p)``.  Hot targets (outlets collecting
     many pointers) are combined with map-side partial aggregation.
     """
-    state = _checkpoint(
+    state = materialize(
         edges.select("grid_id", "r", "c", F.col("to_r").alias("pr"), F.col("to_c").alias("pc"), F.col(value).alias("a"))
     )
     for k in range(MAX_ROUNDS):
@@ -57,7 +52,7 @@ def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float
             add = target.agg((F.min("a") - F.lit(step * float(2**k))).alias("_add"))
             folded = F.least(F.col("a"), F.col("_add"))
         nxt = state.select("grid_id", F.col("r").alias("pr"), F.col("c").alias("pc"), F.col("pr").alias("_ppr"), F.col("pc").alias("_ppc"))
-        state = _checkpoint(
+        state = materialize(
             state.join(add, ["grid_id", "r", "c"], "left")
             .join(nxt, ["grid_id", "pr", "pc"], "left")
             .select("grid_id", "r", "c", F.col("_ppr").alias("pr"), F.col("_ppc").alias("pc"), folded.alias("a"))
@@ -84,7 +79,7 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         F.when(F.col("label").isNull(), F.col("to_c")).alias("pc"),
         "label",
     )
-    state = _checkpoint(state)
+    state = materialize(state)
     for _ in range(MAX_ROUNDS):
         open_ = state.where(F.col("label").isNull() & F.col("pr").isNotNull())
         if _log.isEnabledFor(logging.DEBUG):
@@ -97,7 +92,7 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         joined = state.join(nxt, ["grid_id", "pr", "pc"], "left")
         label = F.coalesce(F.col("label"), F.col("_plabel"))
-        state = _checkpoint(
+        state = materialize(
             joined.select(
                 "grid_id", "r", "c",
                 F.when(label.isNull(), F.col("_ppr")).alias("pr"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from loamspark.operators import drainage, grid
 from loamspark.operators.breach import breach
 from loamspark.operators.grid import KEY, NODATA
+from loamspark.session import materialize
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
 
@@ -162,7 +163,7 @@ class Drainage:
 
     def __init__(self, valid: DataFrame, points: DataFrame, threshold: int = STREAM_THRESHOLD, max_dist: float = SNAP_DISTANCE):
         self.valid = valid
-        self.edges = drainage._checkpoint(directions(valid))
+        self.edges = materialize(directions(valid))
         self.acc = drainage.accumulate(self.edges).withColumnRenamed("a", "acc")
         self.snapped = snap(points, streams(self.acc, threshold), max_dist)
 
@@ -262,7 +263,7 @@ def conditioned_surface(valid: DataFrame, sigma: float = 3.0) -> DataFrame:
     """The surface the drainage jobs use: smoothed, single pits filled, depressions breached."""
     smoothed = grid.gaussian_smooth(valid, sigma)
     filled = grid.fill_pits(smoothed).select(*KEY, "v")
-    return drainage._checkpoint(breach(filled))
+    return materialize(breach(filled))
 
 
 def watershed_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution for runtime re-planning
 #: and skew splitting, and a fixed zone so nothing depends on the machine.
@@ -61,6 +61,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
+
+    Iterative jobs call this once per round to cut the lineage, so a lost
+    executor only recomputes the current round.  A reliable ``checkpoint()``
+    would also cut it, but it keeps the size estimate of the plan it
+    replaced; Spark estimates a join as the product of its inputs, so after
+    a few dozen rounds that estimate has thousands of digits and planning
+    alone runs out of memory.  A re-read table is sized from its files, which
+    also keeps broadcast and partition-coalescing decisions honest.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/loamspark-rounds/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     """A fresh folder for one run of job ``name``.
 

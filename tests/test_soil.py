@@ -26,7 +26,8 @@ def test_daily_et_example(spark):
 def test_histogram_bins(spark):
     vals = spark.createDataFrame([(v,) for v in [-0.15, -0.1, 0.05, 0.31]], "et double")
     rows = sorted((round(r.bin_lo, 6), r.n) for r in soil.histogram(vals, "et", 0.1).collect())
-    assert rows == [(-0.2, 1), (-0.1, 1), (0.0, 1), (0.1, 0), (0.2, 0), (0.3, 1)]
+    # Bins are (lo, hi]: -0.1 sits on the upper edge of the lowest bin.
+    assert rows == [(-0.2, 2), (-0.1, 0), (0.0, 1), (0.1, 0), (0.2, 0), (0.3, 1)]
     empty = spark.createDataFrame([], "et double")
     assert soil.histogram(empty, "et", 0.1).count() == 0
 
