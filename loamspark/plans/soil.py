@@ -267,7 +267,10 @@ def histogram(values: DataFrame, col: str, width: float) -> DataFrame:
     x = F.col(col)
     stats = values.agg(
         F.floor(F.min(x) / width).alias("_k0"), F.ceil(F.max(x) / width).alias("_k1")
-    ).withColumn("_nb", F.greatest(F.col("_k1") - F.col("_k0"), F.lit(1)))
+    ).withColumn(
+        # No values: no bin count, so the bin sequence below is empty.
+        "_nb", F.when(F.col("_k0").isNotNull(), F.greatest(F.col("_k1") - F.col("_k0"), F.lit(1)))
+    )
     stats = stats.withColumn("_one", F.lit(1))
     binned = values.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
     idx = F.least(F.greatest(F.ceil(x / width) - F.col("_k0") - 1, F.lit(0)), F.col("_nb") - 1)
