@@ -4,17 +4,21 @@ The boundary of a region of unit cells is the set of cell sides not shared
 with a cell of the same label.  Each cell emits its four sides, directed
 around the cell; a side shared by two cells of one label cancels, which a
 grouped count on the undirected side finds (a balanced shuffle keyed by
-side).  Only the surviving boundary sides of one region are then chained
-into closed rings, in a grouped pandas function per region.
+side).  The surviving sides are chained into rings by pointer jumping on
+their successor links, so the work is spread by side, not by region.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loamspark.session import materialize
+
+#: Rounds allowed for pointer doubling along a ring (2^64 exceeds any ring).
+MAX_ROUNDS = 64
+
 RING_TYPE = T.ArrayType(T.ArrayType(T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])))
 
 
@@ -39,60 +43,124 @@ def boundary_sides(labelled: DataFrame, label: str) -> DataFrame:
     return counted.where(F.col("_n") == 1).select("grid_id", label, "_d.x1", "_d.y1", "_d.x2", "_d.y2")
 
 
-def chain_rings(x1, y1, x2, y2) -> list[list[dict]]:
-    """Closed rings from directed sides in which every vertex has equal in- and out-degree.
+def _side_id(x: Column, y: Column, direction: Column) -> Column:
+    """Long id of the directed side leaving corner ``(x, y)`` in ``direction`` (0 E, 1 S, 2 W, 3 N).
 
-    Collinear intermediate vertices are dropped; each ring repeats its first
-    vertex at the end.
+    Corner coordinates must lie in ``[0, 2^30)``.
     """
-    out: dict[tuple, list[tuple]] = {}
-    for a, b, c, d in zip(x1, y1, x2, y2):
-        out.setdefault((a, b), []).append((c, d))
-    rings = []
-    while out:
-        start = next(iter(out))
-        ring = [start]
-        cur = start
-        while True:
-            nexts = out[cur]
-            nxt = nexts.pop()
-            if not nexts:
-                del out[cur]
-            if nxt == start:
-                break
-            ring.append(nxt)
-            cur = nxt
-        rings.append(_simplify(ring))
-    return rings
-
-
-def _simplify(ring: list[tuple]) -> list[dict]:
-    n = len(ring)
-    keep = []
-    for i in range(n):
-        px, py = ring[i - 1]
-        cx, cy = ring[i]
-        nx, ny = ring[(i + 1) % n]
-        if (cx - px) * (ny - cy) - (cy - py) * (nx - cx) != 0:
-            keep.append((cx, cy))
-    if not keep:
-        keep = ring
-    keep.append(keep[0])
-    return [{"x": float(a), "y": float(b)} for a, b in keep]
+    return F.shiftleft(y.cast("long"), 33) + F.shiftleft(x.cast("long"), 2) + direction.cast("long")
 
 
-def dissolve(labelled: DataFrame, label: str) -> DataFrame:
-    """One row per region: ``grid_id, <label>, n_cells, area, rings``."""
-    sides = boundary_sides(labelled, label)
-    schema = T.StructType(
-        [T.StructField("grid_id", T.LongType()), T.StructField(label, T.LongType()), T.StructField("rings", RING_TYPE)]
+def _direction(dx: Column, dy: Column) -> Column:
+    return F.when(dx > 0, 0).when(dy > 0, 1).when(dx < 0, 2).otherwise(3)
+
+
+def ring_successors(sides: DataFrame, label: str) -> DataFrame:
+    """Next side of every boundary side: ``(grid_id, label, sid, succ, x2, y2, turn)``.
+
+    At the end corner of a side the region has one outgoing side, or two
+    where two of its cells touch only at that corner.  There the walk takes
+    the outgoing side with the largest cross product (the left turn in a
+    y-down frame), which keeps each cell's corner to itself and pairs
+    incoming and outgoing sides one to one, so the successors form disjoint
+    cycles.  ``turn`` is true where the direction changes at the end corner,
+    i.e. where the end corner is a polygon vertex.  The join is keyed by
+    corner, so no region is gathered into one task.
+    """
+    dx_in, dy_in = F.col("x2") - F.col("x1"), F.col("y2") - F.col("y1")
+    incoming = sides.select(
+        "grid_id", label, "x1", "y1", "x2", "y2",
+        _side_id(F.col("x1"), F.col("y1"), _direction(dx_in, dy_in)).alias("sid"),
+        dx_in.alias("dx"), dy_in.alias("dy"),
+    )
+    outgoing = sides.select(
+        "grid_id", label, F.col("x1").alias("x2"), F.col("y1").alias("y2"),
+        (F.col("x2") - F.col("x1")).alias("odx"), (F.col("y2") - F.col("y1")).alias("ody"),
+    )
+    cand = incoming.join(outgoing, ["grid_id", label, "x2", "y2"])
+    cross = F.col("dx") * F.col("ody") - F.col("dy") * F.col("odx")
+    best = cand.groupBy("grid_id", label, "sid", "x2", "y2", "dx", "dy").agg(
+        F.max(F.struct(cross.alias("cross"), F.col("odx"), F.col("ody"))).alias("o")
+    )
+    return best.select(
+        "grid_id", label, "sid",
+        _side_id(F.col("x2"), F.col("y2"), _direction(F.col("o.odx"), F.col("o.ody"))).alias("succ"),
+        "x2", "y2",
+        ((F.col("dx") != F.col("o.odx")) | (F.col("dy") != F.col("o.ody"))).alias("turn"),
+    )
+
+
+def ring_labels(succ: DataFrame, label: str) -> DataFrame:
+    """Ring of every side: the least side id on its cycle, by pointer doubling.
+
+    Round k folds the minimum over the next 2^k sides into each side.  Once a
+    round changes no minimum, each minimum is constant along the whole cycle
+    (it cannot decrease around a cycle), so it is the cycle's least id.
+    """
+    keys = ["grid_id", label]
+    state = materialize(succ.select(*keys, "sid", F.col("succ").alias("p"), F.col("sid").alias("ring")))
+    for _ in range(MAX_ROUNDS):
+        ahead = state.select(*keys, F.col("sid").alias("p"), F.col("p").alias("_pp"), F.col("ring").alias("_pr"))
+        state = materialize(
+            state.join(ahead, [*keys, "p"]).select(
+                *keys, "sid", F.col("_pp").alias("p"), F.least("ring", "_pr").alias("ring"),
+                (F.col("_pr") < F.col("ring")).alias("_changed"),
+            )
+        )
+        if state.where("_changed").isEmpty():
+            return state.select(*keys, "sid", "ring")
+    raise RuntimeError("ring labelling did not converge")
+
+
+def ring_positions(succ: DataFrame, rings: DataFrame, label: str) -> DataFrame:
+    """Steps from each side to the last side of its ring, counted from the ring's least id.
+
+    The cycle is cut in front of its least side, which leaves a list; list
+    ranking by pointer jumping adds up the steps to its end.
+    """
+    keys = ["grid_id", label]
+    lst = succ.join(rings, [*keys, "sid"]).select(
+        *keys, "sid", F.when(F.col("succ") != F.col("ring"), F.col("succ")).alias("p")
+    )
+    state = materialize(lst.select(*keys, "sid", "p", F.when(F.col("p").isNotNull(), 1).otherwise(0).cast("long").alias("d")))
+    for _ in range(MAX_ROUNDS):
+        if state.where(F.col("p").isNotNull()).isEmpty():
+            return state.select(*keys, "sid", "d")
+        ahead = state.select(*keys, F.col("sid").alias("p"), F.col("p").alias("_pp"), F.col("d").alias("_pd"))
+        state = materialize(
+            state.join(ahead, [*keys, "p"], "left").select(
+                *keys, "sid", F.col("_pp").alias("p"), (F.col("d") + F.coalesce(F.col("_pd"), F.lit(0))).alias("d")
+            )
+        )
+    raise RuntimeError("list ranking did not converge")
+
+
+def rings_of(sides: DataFrame, label: str) -> DataFrame:
+    """Closed rings per region: ``(grid_id, label, rings)``.
+
+    Only corners where the boundary turns are kept; each ring repeats its
+    first vertex at the end.  A ring is one array value of the result, so its
+    vertices meet in one row; everything before that is keyed by side.
+    """
+    keys = ["grid_id", label]
+    succ = materialize(ring_successors(sides, label))
+    labels = ring_labels(succ, label)
+    pos = ring_positions(succ, labels, label)
+    vertices = succ.where("turn").join(labels, [*keys, "sid"]).join(pos, [*keys, "sid"])
+    point = F.struct(F.col("x2").cast("double").alias("x"), F.col("y2").cast("double").alias("y"))
+    ordered = vertices.groupBy(*keys, "ring").agg(
+        F.sort_array(F.collect_list(F.struct((-F.col("d")).alias("k"), point.alias("pt")))).alias("_v")
+    )
+    ring = F.transform("_v", lambda e: e["pt"])
+    closed = ordered.select(*keys, "ring", F.concat(ring, F.array(F.col("_v")[0]["pt"])).alias("ring_pts"))
+    return closed.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("ring", "ring_pts"))).alias("_r")).select(
+        *keys, F.transform("_r", lambda e: e["ring_pts"]).alias("rings")
     )
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        rings = chain_rings(pdf["x1"], pdf["y1"], pdf["x2"], pdf["y2"])
-        return pd.DataFrame({"grid_id": [pdf["grid_id"].iloc[0]], label: [pdf[label].iloc[0]], "rings": [rings]})
 
-    polys = sides.groupBy("grid_id", label).applyInPandas(run, schema)
+def dissolve(labelled: DataFrame, label: str) -> DataFrame:
+    """One row per region: ``grid_id, <label>, n_cells, area, rings``."""
+    polys = rings_of(boundary_sides(labelled, label), label)
     counts = labelled.groupBy("grid_id", label).agg(F.count(F.lit(1)).alias("n_cells"))
     return counts.join(polys, ["grid_id", label]).select(
         "grid_id", label, "n_cells", F.col("n_cells").cast("double").alias("area"), "rings"

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamspark.operators import drainage, grid
-from loamspark.operators.dissolve import chain_rings, dissolve
+from loamspark.operators.dissolve import dissolve
 from loamspark.operators.geometry import inside_cells, overlap_area_of, polygon_area
 from loamspark.plans import spatial, terrain
 
@@ -137,9 +137,21 @@ def test_dissolve_rings_cover_exactly_the_cells(spark):
     assert covered == cells
 
 
-def test_chain_rings_closes_rings():
-    rings = chain_rings([0, 1, 1, 0], [0, 0, 1, 1], [1, 1, 0, 0], [0, 1, 1, 0])
-    assert len(rings) == 1 and rings[0][0] == rings[0][-1]
+def test_dissolve_hole_and_corner_touch(spark):
+    # A 3 x 3 block with its centre missing, plus one cell touching it only at a corner.
+    cells = {(r, c) for r in range(3) for c in range(3)} - {(1, 1)} | {(3, 3)}
+    other = {(5, 5)}
+    rows = [(1, r, c, 7) for r, c in cells] + [(1, r, c, 8) for r, c in other]
+    labelled = spark.createDataFrame(rows, "grid_id bigint, r int, c int, label bigint")
+    got = {row.label: row for row in dissolve(labelled, "label").collect()}
+    for lab, want in ((7, cells), (8, other)):
+        rings = [[(p.x, p.y) for p in ring] for ring in got[lab].rings]
+        assert all(ring[0] == ring[-1] and len(ring) >= 5 for ring in rings)
+        covered = {(r, c) for r in range(-1, 8) for c in range(-1, 8) if pnpoly(rings, c + 0.5, r + 0.5)}
+        assert covered == want
+    # Outer boundary, hole and the corner-touching cell are separate rings.
+    assert len(got[7].rings) == 3 and len(got[8].rings) == 1
+    assert sorted(got[8].rings[0][:4], key=lambda p: (p.y, p.x)) == [(5.0, 5.0), (6.0, 5.0), (5.0, 6.0), (6.0, 6.0)]
 
 
 def test_breach_drains_every_cell(spark):
