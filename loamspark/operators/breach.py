@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from loamspark.operators import drainage, grid
 from loamspark.operators.grid import D8, KEY, z
-from loamspark.session import materialize
+from loamspark.session import RoundFiles
 
 _log = logging.getLogger(__name__)
 
@@ -104,23 +104,27 @@ def _exits(lab: DataFrame) -> DataFrame:
 
 def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """Breached surface ``(grid_id, r, c, v)`` on which every cell drains to its grid edge."""
-    cur = materialize(cells.select(*KEY, F.col("v").cast("double").alias("v")))
+    keep = RoundFiles(cells.sparkSession)
+    cur = keep.write(cells.select(*KEY, F.col("v").cast("double").alias("v")))
     for _ in range(max_rounds):
-        info = materialize(_surface_state(cur))
+        # Everything a round writes is deleted once the next surface exists.
+        work = RoundFiles(cells.sparkSession)
+        info = work.write(_surface_state(cur))
         pits = info.where(F.col("to_r").isNull() & ~F.col("edge"))
         if _log.isEnabledFor(logging.DEBUG):
             _log.debug("breach round: %d pits", pits.count())
         if pits.isEmpty():
+            work.release(keep=0)
             return cur
         seeds = info.where(F.col("to_r").isNull()).select(
             *KEY, F.when(F.col("edge"), F.lit(OUTSIDE).cast("long")).otherwise(cell_id(F.col("r"), F.col("c"))).alias("label")
         )
-        labels = drainage.first_label_downstream(info.select(*KEY, "to_r", "to_c"), seeds)
-        lab = materialize(info.join(labels, KEY))
+        labels = drainage.first_label_downstream(info.select(*KEY, "to_r", "to_c"), seeds, files=work)
+        lab = work.write(info.join(labels, KEY))
         hooks = _exits(lab)
         back = hooks.select("grid_id", F.col("label").alias("target"), F.col("target").alias("label"))
         mutual = hooks.join(back, ["grid_id", "label", "target"], "left_semi")
-        routed = materialize(
+        routed = work.write(
             hooks.join(mutual.select("grid_id", "label"), ["grid_id", "label"], "left_anti").unionByName(
                 mutual.where(F.col("label") > F.col("target"))
             )
@@ -129,7 +133,7 @@ def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROU
         weights = lab.join(starts.select(*KEY, F.lit(1).cast("long").alias("w")), KEY, "left").select(
             *KEY, "to_r", "to_c", F.coalesce("w", F.lit(0).cast("long")).alias("w")
         )
-        on_path = drainage.reduce_upstream(weights, "w", "sum").where(F.col("w") > 0).select(*KEY)
+        on_path = drainage.reduce_upstream(weights, "w", "sum", files=work).where(F.col("w") > 0).select(*KEY)
         path = lab.join(on_path, KEY, "left_semi").select(*KEY, "to_r", "to_c")
         reverse = path.where(F.col("to_r").isNotNull()).select(
             "grid_id", F.col("to_r").alias("r"), F.col("to_c").alias("c"), F.col("r").alias("rev_r"), F.col("c").alias("rev_c")
@@ -140,5 +144,7 @@ def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROU
         new_r = F.when(start, F.col("br")).when(on, F.col("rev_r")).otherwise(F.col("to_r"))
         new_c = F.when(start, F.col("bc")).when(on, F.col("rev_c")).otherwise(F.col("to_c"))
         rerouted = routed_ptr.select(*KEY, "v", new_r.alias("to_r"), new_c.alias("to_c"))
-        cur = materialize(drainage.reduce_upstream(rerouted, "v", "min", epsilon))
+        cur = keep.write(drainage.reduce_upstream(rerouted, "v", "min", epsilon, files=work))
+        keep.release(keep=1)
+        work.release(keep=0)
     raise RuntimeError("breaching did not converge")

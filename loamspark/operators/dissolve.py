@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from loamspark.session import materialize
+from loamspark.session import RoundFiles, materialize
 
 #: Rounds allowed for pointer doubling along a ring (2^64 exceeds any ring).
 MAX_ROUNDS = 64
@@ -98,15 +98,17 @@ def ring_labels(succ: DataFrame, label: str) -> DataFrame:
     (it cannot decrease around a cycle), so it is the cycle's least id.
     """
     keys = ["grid_id", label]
-    state = materialize(succ.select(*keys, "sid", F.col("succ").alias("p"), F.col("sid").alias("ring")))
+    rounds = RoundFiles(succ.sparkSession)
+    state = rounds.write(succ.select(*keys, "sid", F.col("succ").alias("p"), F.col("sid").alias("ring")))
     for _ in range(MAX_ROUNDS):
         ahead = state.select(*keys, F.col("sid").alias("p"), F.col("p").alias("_pp"), F.col("ring").alias("_pr"))
-        state = materialize(
+        state = rounds.write(
             state.join(ahead, [*keys, "p"]).select(
                 *keys, "sid", F.col("_pp").alias("p"), F.least("ring", "_pr").alias("ring"),
                 (F.col("_pr") < F.col("ring")).alias("_changed"),
             )
         )
+        rounds.release(keep=1)
         if state.where("_changed").isEmpty():
             return state.select(*keys, "sid", "ring")
     raise RuntimeError("ring labelling did not converge")
@@ -122,16 +124,18 @@ def ring_positions(succ: DataFrame, rings: DataFrame, label: str) -> DataFrame:
     lst = succ.join(rings, [*keys, "sid"]).select(
         *keys, "sid", F.when(F.col("succ") != F.col("ring"), F.col("succ")).alias("p")
     )
-    state = materialize(lst.select(*keys, "sid", "p", F.when(F.col("p").isNotNull(), 1).otherwise(0).cast("long").alias("d")))
+    rounds = RoundFiles(succ.sparkSession)
+    state = rounds.write(lst.select(*keys, "sid", "p", F.when(F.col("p").isNotNull(), 1).otherwise(0).cast("long").alias("d")))
     for _ in range(MAX_ROUNDS):
         if state.where(F.col("p").isNotNull()).isEmpty():
             return state.select(*keys, "sid", "d")
         ahead = state.select(*keys, F.col("sid").alias("p"), F.col("p").alias("_pp"), F.col("d").alias("_pd"))
-        state = materialize(
+        state = rounds.write(
             state.join(ahead, [*keys, "p"], "left").select(
                 *keys, "sid", F.col("_pp").alias("p"), (F.col("d") + F.coalesce(F.col("_pd"), F.lit(0))).alias("d")
             )
         )
+        rounds.release(keep=1)
     raise RuntimeError("list ranking did not converge")
 
 

@@ -16,7 +16,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loamspark.session import materialize
+from loamspark.session import RoundFiles
 
 _log = logging.getLogger(__name__)
 
@@ -24,7 +24,9 @@ _log = logging.getLogger(__name__)
 MAX_ROUNDS = 64
 
 
-def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float = 0.0) -> DataFrame:
+def reduce_upstream(
+    edges: DataFrame, value: str, how: str = "sum", step: float = 0.0, files: RoundFiles | None = None
+) -> DataFrame:
     """Combines ``value`` over every cell upstream of each cell, itself included.
 
     ``edges(grid_id, r, c, to_r, to_c, <value>)`` has one row per cell
@@ -33,9 +35,12 @@ def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float
     d steps.  In round k, ``p`` points 2^k steps downstream and ``a``
     combines the cells fewer than 2^k steps upstream; a round folds ``a(u)``
     into ``a(p(u))`` and sets ``p <- p(p)``.  Hot targets (outlets collecting
-    many pointers) are combined with map-side partial aggregation.
+    many pointers) are combined with map-side partial aggregation.  Earlier
+    rounds are deleted as the loop goes; the folder of the result is left to
+    ``files`` to release, or kept when it is not given.
     """
-    state = materialize(
+    rounds = RoundFiles(edges.sparkSession)
+    state = rounds.write(
         edges.select("grid_id", "r", "c", F.col("to_r").alias("pr"), F.col("to_c").alias("pc"), F.col(value).alias("a"))
     )
     for k in range(MAX_ROUNDS):
@@ -43,6 +48,7 @@ def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float
         if _log.isEnabledFor(logging.DEBUG):
             _log.debug("reduce_upstream round %d: %d active", k, active.count())
         if active.isEmpty():
+            rounds.hand_over(files)
             return state.select("grid_id", "r", "c", F.col("a").alias(value))
         target = active.groupBy("grid_id", F.col("pr").alias("r"), F.col("pc").alias("c"))
         if how == "sum":
@@ -52,11 +58,12 @@ def reduce_upstream(edges: DataFrame, value: str, how: str = "sum", step: float
             add = target.agg((F.min("a") - F.lit(step * float(2**k))).alias("_add"))
             folded = F.least(F.col("a"), F.col("_add"))
         nxt = state.select("grid_id", F.col("r").alias("pr"), F.col("c").alias("pc"), F.col("pr").alias("_ppr"), F.col("pc").alias("_ppc"))
-        state = materialize(
+        state = rounds.write(
             state.join(add, ["grid_id", "r", "c"], "left")
             .join(nxt, ["grid_id", "pr", "pc"], "left")
             .select("grid_id", "r", "c", F.col("_ppr").alias("pr"), F.col("_ppc").alias("pc"), folded.alias("a"))
         )
+        rounds.release(keep=1)
     raise RuntimeError("drainage graph has a cycle or a path longer than 2^64 cells")
 
 
@@ -65,7 +72,7 @@ def accumulate(edges: DataFrame) -> DataFrame:
     return reduce_upstream(edges.withColumn("a", F.lit(1).cast("long")), "a", "sum")
 
 
-def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
+def first_label_downstream(edges: DataFrame, seeds: DataFrame, files: RoundFiles | None = None) -> DataFrame:
     """Label of the first seed cell met on each cell's downstream path (itself included).
 
     ``seeds(grid_id, r, c, label)`` marks labelled cells.  Invariant: the path
@@ -79,12 +86,14 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         F.when(F.col("label").isNull(), F.col("to_c")).alias("pc"),
         "label",
     )
-    state = materialize(state)
+    rounds = RoundFiles(edges.sparkSession)
+    state = rounds.write(state)
     for _ in range(MAX_ROUNDS):
         open_ = state.where(F.col("label").isNull() & F.col("pr").isNotNull())
         if _log.isEnabledFor(logging.DEBUG):
             _log.debug("labels round: %d open", open_.count())
         if open_.isEmpty():
+            rounds.hand_over(files)
             return state.where(F.col("label").isNotNull()).select("grid_id", "r", "c", "label")
         nxt = state.select(
             "grid_id", F.col("r").alias("pr"), F.col("c").alias("pc"),
@@ -92,7 +101,7 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
         )
         joined = state.join(nxt, ["grid_id", "pr", "pc"], "left")
         label = F.coalesce(F.col("label"), F.col("_plabel"))
-        state = materialize(
+        state = rounds.write(
             joined.select(
                 "grid_id", "r", "c",
                 F.when(label.isNull(), F.col("_ppr")).alias("pr"),
@@ -100,4 +109,5 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame) -> DataFrame:
                 label.alias("label"),
             )
         )
+        rounds.release(keep=1)
     raise RuntimeError("drainage graph has a cycle or a path longer than 2^64 cells")

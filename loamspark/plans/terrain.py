@@ -263,7 +263,7 @@ def conditioned_surface(valid: DataFrame, sigma: float = 3.0) -> DataFrame:
     """The surface the drainage jobs use: smoothed, single pits filled, depressions breached."""
     smoothed = grid.gaussian_smooth(valid, sigma)
     filled = grid.fill_pits(smoothed).select(*KEY, "v")
-    return materialize(breach(filled))
+    return breach(filled)
 
 
 def watershed_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -61,21 +61,61 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` as Parquet under the shared checkpoint folder and reads it back.
-
-    Iterative jobs call this once per round to cut the lineage, so a lost
-    executor only recomputes the current round.  A reliable ``checkpoint()``
-    would also cut it, but it keeps the size estimate of the plan it
-    replaced; Spark estimates a join as the product of its inputs, so after
-    a few dozen rounds that estimate has thousands of digits and planning
-    alone runs out of memory.  A re-read table is sized from its files, which
-    also keeps broadcast and partition-coalescing decisions honest.
+class RoundFiles:
+    """Parquet folders written by one iterative loop, deleted when no longer read.
+
+    A loop writes each round under the shared checkpoint folder and reads it
+    back, which cuts the lineage: a lost executor only recomputes the current
+    round.  A reliable ``checkpoint()`` would cut it too, but it keeps the
+    size estimate of the plan it replaced; Spark estimates a join as the
+    product of its inputs, so after a few dozen rounds that estimate has
+    thousands of digits and planning alone runs out of memory.  A re-read
+    table is sized from its files, which keeps broadcast and partition
+    coalescing decisions honest.
+
+    Only folders this object wrote are ever deleted, so disk use stays at a
+    few copies of the loop state instead of one per round.
     """
-    spark = df.sparkSession
-    path = f"{checkpoint_dir(spark).rstrip('/')}/loamspark-rounds/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.base = f"{checkpoint_dir(spark).rstrip('/')}/loamspark-rounds/{uuid.uuid4().hex}"
+        self.paths: list[str] = []
+        self._written = 0
+
+    def write(self, df: DataFrame) -> DataFrame:
+        path = f"{self.base}/{self._written}"
+        self._written += 1
+        df.write.parquet(path)
+        self.paths.append(path)
+        return self.spark.read.parquet(path)
+
+    def release(self, keep: int = 1) -> None:
+        """Deletes every folder written here except the last ``keep``."""
+        old, self.paths = (self.paths[:-keep], self.paths[-keep:]) if keep else (self.paths, [])
+        if not old:
+            return
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for path in old:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            fs = hpath.getFileSystem(conf)
+            fs.delete(hpath, True)
+            # The loop's own folder goes too once nothing written here is left in it.
+            parent = hpath.getParent()
+            if fs.exists(parent) and len(fs.listStatus(parent)) == 0:
+                fs.delete(parent, False)
+
+    def hand_over(self, parent: "RoundFiles | None") -> None:
+        """Leaves the remaining folders to ``parent`` to release (kept when there is none)."""
+        if parent is not None:
+            parent.paths.extend(self.paths)
+        self.paths = []
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` once under the shared checkpoint folder and reads it back (see ``RoundFiles``)."""
+    return RoundFiles(df.sparkSession).write(df)
 
 
 def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
