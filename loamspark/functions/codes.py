@@ -6,9 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def unquote(field: Column) -> Column:
+    """``field`` without one pair of enclosing double quotes (``"a"`` is ``a``; ``"`` stays)."""
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    return F.when(quoted, field.substr(F.lit(2), F.length(field) - 2)).otherwise(field)
+
+
 def split_fields(line: Column) -> Column:
-    """Comma-separated logger fields with their outer double quotes removed."""
-    return F.transform(F.split(line, ","), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    """Comma-separated logger fields with their outer double quotes removed.
+
+    Plain prefix and suffix tests rather than a regular expression per field:
+    a line has dozens of fields and this runs on every data line.
+    """
+    return F.transform(F.split(line, ","), unquote)
 
 
 def normalize_channel(name: Column) -> Column:

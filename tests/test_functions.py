@@ -3,6 +3,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from loamspark.functions import codes
 from loamspark.functions import (
     channel_address,
     normalize_channel,
@@ -62,3 +63,12 @@ def test_runoff_depth(spark):
     df = spark.createDataFrame([(86400.0, 167498.6), (86400.0, 58382.48)], "q double, a double")
     got = [r[0] for r in df.select(runoff_depth_mm(F.col("q"), F.col("a"))).collect()]
     assert got == pytest.approx([14.606543, 41.905989], abs=1e-6)
+
+
+def test_split_fields_matches_the_quote_pattern(spark):
+    # Made-up logger fields: quoted, half-quoted, empty, lone quotes and inner quotes.
+    lines = ['"2020-01-01 00:00:00",1,"QAR_A",""', '"",",","a""b",x"', '""","', 'plain', '"a"b"']
+    df = spark.createDataFrame([(t,) for t in lines], "text string")
+    regex = F.transform(F.split("text", ","), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
+    rows = df.select(codes.split_fields(F.col("text")).alias("got"), regex.alias("want")).collect()
+    assert all(r.got == r.want for r in rows)
