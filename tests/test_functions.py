@@ -72,3 +72,15 @@ def test_split_fields_matches_the_quote_pattern(spark):
     regex = F.transform(F.split("text", ","), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1"))
     rows = df.select(codes.split_fields(F.col("text")).alias("got"), regex.alias("want")).collect()
     assert all(r.got == r.want for r in rows)
+
+
+def test_nth_field_matches_the_split_line(spark):
+    from loamspark.sources import logger as lg
+
+    # Made-up lines with empty, quoted and missing fields.
+    lines = ['"2020-01-01 00:00:00",1,"QAR_A",""', "a,b", "", ",,", '"x"', 'a,"b",c,d']
+    df = spark.createDataFrame([(t,) for t in lines], "text string")
+    fields = codes.split_fields(F.col("text"))
+    cols = [(lg.nth_field(F.col("text"), n).alias(f"got{n}"), F.get(fields, n).alias(f"want{n}")) for n in range(4)]
+    for row in df.select(*[c for pair in cols for c in pair]).collect():
+        assert all(row[f"got{n}"] == row[f"want{n}"] for n in range(4))
