@@ -261,25 +261,23 @@ def histogram(values: DataFrame, col: str, width: float) -> DataFrame:
     """Fixed-width histogram: bins ``(lo, hi]`` on multiples of ``width``, lowest edge included.
 
     Edges run from ``floor(min / width)`` to ``ceil(max / width)`` widths; empty
-    bins are listed with ``n = 0``.  The one-row range summary is attached by a
-    broadcast on a constant key.
+    bins are listed with ``n = 0``.  Only the two range numbers reach the
+    driver: the bins come from a distributed ``spark.range``, because their
+    number follows the value range (one outlier can make millions), not the
+    row count, and the counts are a map-side combined aggregate.
     """
     x = F.col(col)
-    stats = values.agg(
-        F.floor(F.min(x) / width).alias("_k0"), F.ceil(F.max(x) / width).alias("_k1")
-    ).withColumn(
-        # No values: no bin count, so the bin sequence below is empty.
-        "_nb", F.when(F.col("_k0").isNotNull(), F.greatest(F.col("_k1") - F.col("_k0"), F.lit(1)))
-    )
-    stats = stats.withColumn("_one", F.lit(1))
-    binned = values.withColumn("_one", F.lit(1)).join(F.broadcast(stats), "_one")
-    idx = F.least(F.greatest(F.ceil(x / width) - F.col("_k0") - 1, F.lit(0)), F.col("_nb") - 1)
-    counts = binned.groupBy(idx.alias("_i")).agg(F.count(F.lit(1)).alias("n"))
-    bins = stats.select("_k0", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_nb") - 1)).alias("_i"))
-    out = bins.join(counts, "_i", "left")
-    return out.select(
-        ((F.col("_k0") + F.col("_i")) * width).alias("bin_lo"),
-        ((F.col("_k0") + F.col("_i") + 1) * width).alias("bin_hi"),
+    lo, hi = values.agg(F.floor(F.min(x) / width), F.ceil(F.max(x) / width)).first()
+    if lo is None:
+        spark = values.sparkSession
+        return spark.createDataFrame([], "bin_lo double, bin_hi double, n bigint")
+    nb = max(hi - lo, 1)
+    idx = F.least(F.greatest(F.ceil(x / width) - F.lit(lo) - 1, F.lit(0)), F.lit(nb - 1))
+    counts = values.groupBy(idx.cast("long").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    bins = values.sparkSession.range(nb).join(counts, "id", "left")
+    return bins.select(
+        ((F.lit(lo) + F.col("id")) * width).alias("bin_lo"),
+        ((F.lit(lo) + F.col("id") + 1) * width).alias("bin_hi"),
         F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
     )
 
