@@ -109,11 +109,9 @@ def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROU
     for _ in range(max_rounds):
         # Everything a round writes is deleted once the next surface exists.
         work = RoundFiles(cells.sparkSession)
-        info = work.write(_surface_state(cur))
-        pits = info.where(F.col("to_r").isNull() & ~F.col("edge"))
-        if _log.isEnabledFor(logging.DEBUG):
-            _log.debug("breach round: %d pits", pits.count())
-        if pits.isEmpty():
+        info, n_pits = work.write_counting(_surface_state(cur), F.col("to_r").isNull() & ~F.col("edge"))
+        _log.debug("breach round: %d pits", n_pits)
+        if n_pits == 0:
             work.release(keep=0)
             return cur
         seeds = info.where(F.col("to_r").isNull()).select(

@@ -102,14 +102,15 @@ def ring_labels(succ: DataFrame, label: str) -> DataFrame:
     state = rounds.write(succ.select(*keys, "sid", F.col("succ").alias("p"), F.col("sid").alias("ring")))
     for _ in range(MAX_ROUNDS):
         ahead = state.select(*keys, F.col("sid").alias("p"), F.col("p").alias("_pp"), F.col("ring").alias("_pr"))
-        state = rounds.write(
+        state, n_changed = rounds.write_counting(
             state.join(ahead, [*keys, "p"]).select(
                 *keys, "sid", F.col("_pp").alias("p"), F.least("ring", "_pr").alias("ring"),
                 (F.col("_pr") < F.col("ring")).alias("_changed"),
-            )
+            ),
+            F.col("_changed"),
         )
         rounds.release(keep=1)
-        if state.where("_changed").isEmpty():
+        if n_changed == 0:
             return state.select(*keys, "sid", "ring")
     raise RuntimeError("ring labelling did not converge")
 
@@ -125,15 +126,19 @@ def ring_positions(succ: DataFrame, rings: DataFrame, label: str) -> DataFrame:
         *keys, "sid", F.when(F.col("succ") != F.col("ring"), F.col("succ")).alias("p")
     )
     rounds = RoundFiles(succ.sparkSession)
-    state = rounds.write(lst.select(*keys, "sid", "p", F.when(F.col("p").isNotNull(), 1).otherwise(0).cast("long").alias("d")))
+    linked = F.col("p").isNotNull()
+    state, n_linked = rounds.write_counting(
+        lst.select(*keys, "sid", "p", F.when(F.col("p").isNotNull(), 1).otherwise(0).cast("long").alias("d")), linked
+    )
     for _ in range(MAX_ROUNDS):
-        if state.where(F.col("p").isNotNull()).isEmpty():
+        if n_linked == 0:
             return state.select(*keys, "sid", "d")
         ahead = state.select(*keys, F.col("sid").alias("p"), F.col("p").alias("_pp"), F.col("d").alias("_pd"))
-        state = rounds.write(
+        state, n_linked = rounds.write_counting(
             state.join(ahead, [*keys, "p"], "left").select(
                 *keys, "sid", F.col("_pp").alias("p"), (F.col("d") + F.coalesce(F.col("_pd"), F.lit(0))).alias("d")
-            )
+            ),
+            linked,
         )
         rounds.release(keep=1)
     raise RuntimeError("list ranking did not converge")

@@ -40,16 +40,17 @@ def reduce_upstream(
     ``files`` to release, or kept when it is not given.
     """
     rounds = RoundFiles(edges.sparkSession)
-    state = rounds.write(
-        edges.select("grid_id", "r", "c", F.col("to_r").alias("pr"), F.col("to_c").alias("pc"), F.col(value).alias("a"))
+    pending = F.col("pr").isNotNull()
+    state, n_active = rounds.write_counting(
+        edges.select("grid_id", "r", "c", F.col("to_r").alias("pr"), F.col("to_c").alias("pc"), F.col(value).alias("a")),
+        pending,
     )
     for k in range(MAX_ROUNDS):
-        active = state.where(F.col("pr").isNotNull())
-        if _log.isEnabledFor(logging.DEBUG):
-            _log.debug("reduce_upstream round %d: %d active", k, active.count())
-        if active.isEmpty():
+        _log.debug("reduce_upstream round %d: %d active", k, n_active)
+        if n_active == 0:
             rounds.hand_over(files)
             return state.select("grid_id", "r", "c", F.col("a").alias(value))
+        active = state.where(pending)
         target = active.groupBy("grid_id", F.col("pr").alias("r"), F.col("pc").alias("c"))
         if how == "sum":
             add = target.agg(F.sum("a").alias("_add"))
@@ -58,10 +59,11 @@ def reduce_upstream(
             add = target.agg((F.min("a") - F.lit(step * float(2**k))).alias("_add"))
             folded = F.least(F.col("a"), F.col("_add"))
         nxt = state.select("grid_id", F.col("r").alias("pr"), F.col("c").alias("pc"), F.col("pr").alias("_ppr"), F.col("pc").alias("_ppc"))
-        state = rounds.write(
+        state, n_active = rounds.write_counting(
             state.join(add, ["grid_id", "r", "c"], "left")
             .join(nxt, ["grid_id", "pr", "pc"], "left")
-            .select("grid_id", "r", "c", F.col("_ppr").alias("pr"), F.col("_ppc").alias("pc"), folded.alias("a"))
+            .select("grid_id", "r", "c", F.col("_ppr").alias("pr"), F.col("_ppc").alias("pc"), folded.alias("a")),
+            pending,
         )
         rounds.release(keep=1)
     raise RuntimeError("drainage graph has a cycle or a path longer than 2^64 cells")
@@ -87,12 +89,11 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame, files: RoundFiles
         "label",
     )
     rounds = RoundFiles(edges.sparkSession)
-    state = rounds.write(state)
+    unresolved = F.col("label").isNull() & F.col("pr").isNotNull()
+    state, n_open = rounds.write_counting(state, unresolved)
     for _ in range(MAX_ROUNDS):
-        open_ = state.where(F.col("label").isNull() & F.col("pr").isNotNull())
-        if _log.isEnabledFor(logging.DEBUG):
-            _log.debug("labels round: %d open", open_.count())
-        if open_.isEmpty():
+        _log.debug("labels round: %d open", n_open)
+        if n_open == 0:
             rounds.hand_over(files)
             return state.where(F.col("label").isNotNull()).select("grid_id", "r", "c", "label")
         nxt = state.select(
@@ -101,13 +102,14 @@ def first_label_downstream(edges: DataFrame, seeds: DataFrame, files: RoundFiles
         )
         joined = state.join(nxt, ["grid_id", "pr", "pc"], "left")
         label = F.coalesce(F.col("label"), F.col("_plabel"))
-        state = rounds.write(
+        state, n_open = rounds.write_counting(
             joined.select(
                 "grid_id", "r", "c",
                 F.when(label.isNull(), F.col("_ppr")).alias("pr"),
                 F.when(label.isNull(), F.col("_ppc")).alias("pc"),
                 label.alias("label"),
-            )
+            ),
+            unresolved,
         )
         rounds.release(keep=1)
     raise RuntimeError("drainage graph has a cycle or a path longer than 2^64 cells")

@@ -13,7 +13,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 #: Settings every job relies on: adaptive execution for runtime re-planning
 #: and skew splitting, and a fixed zone so nothing depends on the machine.
@@ -90,6 +91,16 @@ class RoundFiles:
         self.paths.append(path)
         return self.spark.read.parquet(path)
 
+    def write_counting(self, df: DataFrame, condition: Column) -> tuple[DataFrame, int]:
+        """Writes ``df`` like ``write`` and counts its rows meeting ``condition`` in the same pass.
+
+        The count is an observed metric of the write, so a loop learns
+        whether it is done without scanning the state again.
+        """
+        seen = Observation()
+        out = self.write(df.observe(seen, F.count_if(condition).alias("n")))
+        return out, int(seen.get["n"])
+
     def release(self, keep: int = 1) -> None:
         """Deletes every folder written here except the last ``keep``."""
         old, self.paths = (self.paths[:-keep], self.paths[-keep:]) if keep else (self.paths, [])
