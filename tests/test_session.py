@@ -28,3 +28,14 @@ def test_hand_over_leaves_result_to_parent(spark):
     assert kept.count() == 5
     parent.release(keep=0)
     assert not os.path.exists(local_path(child.base))
+
+
+def test_write_counting_counts_in_the_write(spark):
+    from pyspark.sql import functions as F
+
+    files = RoundFiles(spark)
+    df, n = files.write_counting(spark.range(10), F.col("id") % 3 == 0)
+    assert n == 4 and df.count() == 10
+    _, none = files.write_counting(spark.range(0), F.lit(True))
+    assert none == 0
+    files.release(keep=0)
