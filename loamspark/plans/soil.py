@@ -444,6 +444,21 @@ SELECT plot, day, CASE WHEN count(et_sub) = count(*) THEN avg(et_sub) END AS et,
 FROM sub GROUP BY plot, day
 """
 
+#: Fixed-width histogram of plot daily ET, bins (lo, hi] of width 0.1 with
+#: the lowest edge included and empty bins listed.
+ET_HISTOGRAM_SQL = (
+    "WITH et AS (" + PLOT_DAILY_ET_SQL + r"""),
+v AS (SELECT et FROM et WHERE et IS NOT NULL),
+r AS (SELECT CAST(floor(min(et) / 0.1) AS BIGINT) AS k0, CAST(ceil(max(et) / 0.1) AS BIGINT) AS k1 FROM v),
+b AS (SELECT k0, greatest(k1 - k0, 1) AS nb FROM r WHERE k0 IS NOT NULL),
+bins AS (SELECT k0, nb, unnest(range(nb)) AS i FROM b),
+counts AS (
+  SELECT least(greatest(CAST(ceil(v.et / 0.1) AS BIGINT) - b.k0 - 1, 0), b.nb - 1) AS i, count(*) AS n
+  FROM v, b GROUP BY 1)
+SELECT (bins.k0 + bins.i) * 0.1 AS bin_lo, (bins.k0 + bins.i + 1) * 0.1 AS bin_hi, coalesce(counts.n, 0) AS n
+FROM bins LEFT JOIN counts ON bins.i = counts.i
+""")
+
 VWC_DAILY_DEPTH_BAND_SQL = "WITH " + USABLE_PROFILE_CTE + r"""
 SELECT CAST(ts AS DATE) AS day, depth,
        quantile_cont(vwc, 0.025) AS vwc_p025, quantile_cont(vwc, 0.5) AS vwc_p50,
