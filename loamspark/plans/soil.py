@@ -20,7 +20,7 @@ from loamspark.functions.codes import site_plot, site_subplot
 from loamspark.functions.timeparse import parse_timestamp, shift_hours
 from loamspark.operators.aggregates import exact_quantiles, strict_avg
 from loamspark.operators.joins import lookup
-from loamspark.plans.rain import find_dry_days, rain_rows
+from loamspark.plans.rain import DRY_DAYS_SQL, find_dry_days, rain_rows
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
 
@@ -446,6 +446,21 @@ FROM sub GROUP BY plot, day
 
 #: Fixed-width histogram of plot daily ET, bins (lo, hi] of width 0.1 with
 #: the lowest edge included and empty bins listed.
+#: Daily band of plot ET over the dry days of each plot's rain station(s).
+DRY_DAY_ET_BAND_SQL = (
+    "WITH et AS (" + PLOT_DAILY_ET_SQL + "), dry AS (" + DRY_DAYS_SQL + r"""),
+ps AS (SELECT DISTINCT TRY_CAST(regexp_extract(site, '^[0-9]+') AS INT) AS plot, station FROM soil_profile),
+kept AS (
+  SELECT plot, day, et FROM et
+  WHERE abs(et) < 0.5
+    AND EXISTS (SELECT 1 FROM ps JOIN dry ON ps.station = dry.station WHERE ps.plot = et.plot AND dry.day = et.day)),
+band AS (
+  SELECT day, quantile_cont(et, 0.025) AS et_p025, quantile_cont(et, 0.5) AS et_p50,
+         quantile_cont(et, 0.975) AS et_p975, count(*) AS n_plots
+  FROM kept GROUP BY day)
+SELECT day, et_p025, et_p50, et_p975, n_plots FROM band WHERE et_p50 > 0 AND et_p50 < 1.9
+""")
+
 ET_HISTOGRAM_SQL = (
     "WITH et AS (" + PLOT_DAILY_ET_SQL + r"""),
 v AS (SELECT et FROM et WHERE et IS NOT NULL),
