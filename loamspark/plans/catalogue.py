@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamspark.plans.ingest import SOIL_SENSOR, ingest_frame
+from loamspark.plans.ingest import _PROFILE_CTE, SOIL_SENSOR, ingest_frame
 from loamspark.plans.soil import DEPTHS
 from loamspark.session import output_dir
 from loamspark.sources.sinks import publish
@@ -88,10 +88,15 @@ def append_observations(spark: SparkSession, facts: DataFrame, path: str) -> Dat
 
 
 def observation_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
-    """Appends the ingested profile as long observation records (idempotent); returns them."""
+    """Appends the ingested profile as long observation records (idempotent); returns them.
+
+    The returned records are those of this data, not the stored copies: the
+    table may already hold the same keys from another data set, which are
+    kept as they are and not appended again.
+    """
     facts = observation_rows(ingest_frame(spark, folder))
-    table = append_observations(spark, facts, observation_table_path(spark, out_dir))
-    return table.join(facts.select(*KEY), KEY, "left_semi")
+    append_observations(spark, facts, observation_table_path(spark, out_dir))
+    return facts
 
 
 # Reference SQL (DuckDB); the test suite compares the jobs above with it.
@@ -103,3 +108,12 @@ SELECT CAST(plot AS VARCHAR) || subplot || '_' || sensor AS equipment_id, CAST(p
             ELSE []::VARCHAR[] END AS variables
 FROM plot_design GROUP BY plot, subplot, sensor
 """
+
+#: The profile table as long observation records, one per non-null depth value.
+OBSERVATION_FACTS_SQL = "WITH " + _PROFILE_CTE + r""",
+wide AS (SELECT download, site, ts, vwc_2, vwc_12, vwc_22, vwc_32, vwc_42, vwc_52, vwc_62, vwc_72, vwc_82 FROM profile),
+l AS (UNPIVOT wide ON vwc_2, vwc_12, vwc_22, vwc_32, vwc_42, vwc_52, vwc_62, vwc_72, vwc_82 INTO NAME name VALUE value)
+SELECT download, site, ts, 'VWC_' || substr(name, 5) AS variable, value, '%' AS unit, 'Sentek' AS method,
+       'soil' AS medium, site || '_Sentek' AS equipment_id
+FROM l WHERE value IS NOT NULL
+"""

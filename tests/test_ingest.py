@@ -1,4 +1,5 @@
 import datetime as dt
+import os
 
 import pytest
 
@@ -97,3 +98,20 @@ def test_readings_parse(spark, scratch):
     assert {r.channel for r in first} == {"VWC_d1(1)", "VWC_d1_Avg(2)", "Temp_d1_Avg(1)", "VWC_zz_Avg(1)"}
     nan = [r for r in rows if r.line_no == 9 and r.channel == "VWC_d1(1)"]
     assert nan[0].value is None
+
+
+def test_observation_append_is_idempotent(spark, scratch):
+    from loamspark.plans import catalogue
+
+    ddl = "download string, site string, ts timestamp_ntz, variable string, value double"
+    t = dt.datetime(2020, 5, 1, 0, 30)
+    first = spark.createDataFrame([("d1", "4a", t, "VWC_2", 30.0), ("d1", "4a", t, "VWC_12", 31.0)], ddl)
+    path = os.path.join(scratch, "observations")
+    catalogue.append_observations(spark, first, path)
+    # The same keys again, one with a different value, plus one new key.
+    again = spark.createDataFrame(
+        [("d1", "4a", t, "VWC_2", 99.0), ("d1", "4a", t, "VWC_12", 31.0), ("d2", "4a", t, "VWC_2", 28.0)], ddl
+    )
+    table = catalogue.append_observations(spark, again, path)
+    got = sorted((r.download, r.variable, r.value) for r in table.collect())
+    assert got == [("d1", "VWC_12", 31.0), ("d1", "VWC_2", 30.0), ("d2", "VWC_2", 28.0)]
