@@ -83,13 +83,15 @@ class Words:
     hash: np.ndarray  #: 64-bit hash of the word
     doc: np.ndarray  #: index of its text in the run
     count: np.ndarray  #: number of words of each text
+    stem: np.ndarray | None = None  #: 64-bit hash of the word's first bytes, where asked for
 
 
-def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED_WORDS) -> Words:
-    """Splits texts into words at the bytes whose code is 0 and hashes each word."""
+def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED_WORDS, stem: int = 0) -> Words:
+    """Splits texts into words at the bytes whose code is 0 and hashes each word (and its first ``stem`` bytes)."""
     n, texts = len(raw), len(offsets) - 1
     if not n:
-        return Words(np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(texts, np.int64))
+        nothing = np.zeros(0, np.uint64)
+        return Words(nothing, np.zeros(0, np.int64), np.zeros(texts, np.int64), nothing if stem else None)
     up, down = _powers(n + 1)
     value = codes[raw]
     inside = value != 0
@@ -104,7 +106,10 @@ def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED_WORDS
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
     hashed = mix((sums[end] - sums[start]) * down[start])
     count = np.diff(np.searchsorted(start, offsets))
-    return Words(hashed, np.repeat(np.arange(texts), count), count)
+    short = None
+    if stem:
+        short = mix((sums[np.minimum(end, start + stem)] - sums[start]) * down[start] + np.uint64(1))
+    return Words(hashed, np.repeat(np.arange(texts), count), count, short)
 
 
 class RollingHash:
