@@ -10,6 +10,7 @@ tokenizer to split by its own rules.
 
 from __future__ import annotations
 
+import codecs
 import json
 import os
 from collections.abc import Iterator
@@ -53,9 +54,8 @@ def _units(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
     last = inside & fresh[1:]
     last[:-1] |= inside[:-1] & ~inside[1:]
     start, end = np.flatnonzero(first), np.flatnonzero(last) + 1
-    odd = np.zeros(len(raw) + 1, np.int64)
-    np.cumsum(kind == _ODD, out=odd[1:])
-    whole = odd[end] > odd[start]
+    whole = np.zeros(len(start), bool)
+    whole[np.searchsorted(start, np.flatnonzero(kind == _ODD), "right") - 1] = True
     split = inside.copy()
     split[1:] &= (kind[1:] != kind[:-1]) | (kind[1:] == _DIGIT)
     if whole.any():
@@ -64,7 +64,7 @@ def _units(raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray
         split[at] = False
     split |= first
     units = np.flatnonzero(split)
-    word = np.searchsorted(start, units, "right") - 1
+    word = np.cumsum(first[units]) - 1
     stop = np.minimum(np.append(units[1:], len(raw)), end[word])
     return units, stop, whole[word]
 
@@ -86,8 +86,9 @@ class TextTokenizer:
         self.ends[[i for name, i in names.items() if name.endswith("</w>")]] = True
         # Bytes that the vocabulary writes as characters from U+0100 on, in byte order.
         printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-        self.signs = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in printable)}
-        del self.signs[0x20]
+        other = iter(range(256, 512))
+        self.signs = "".join(chr(b if b in printable else next(other)) for b in range(256))
+        self.signs = self.signs[:32] + " " + self.signs[33:]
         self._forget()
 
     def _forget(self) -> None:
@@ -98,7 +99,8 @@ class TextTokenizer:
         plain = np.flatnonzero(~whole)
         ids, size = [], np.zeros(len(units), np.int64)
         if len(plain):
-            text = b" ".join([units[i] for i in plain]).decode().lower().encode().decode("latin-1").translate(self.signs)
+            text = b" ".join([units[i] for i in plain]).decode().lower().encode()
+            text = codecs.charmap_decode(text, "strict", self.signs)[0]
             own = np.array(self.bare.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
             size[plain] = np.diff(np.flatnonzero(self.ends[own]), prepend=-1)
             ids.append(own)
@@ -117,7 +119,7 @@ class TextTokenizer:
 
     def encode(self, column: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text in turn; null counts as empty."""
-        for _, raw, offsets in rawtext.chunks(column, 4 * rawtext.CHUNK_BYTES):
+        for _, raw, offsets in rawtext.chunks(column):
             if not len(raw):
                 yield from (np.zeros(0, np.uint32) for _ in offsets[1:])
                 continue
