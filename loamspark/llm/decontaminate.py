@@ -174,12 +174,12 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", column:
     for block in range(blocks):
         part = items if blocks == 1 else items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block)
         part = part.toArrow()
-        tables = docs.sparkSession.sparkContext.broadcast(compile_patterns(part.column("item_id").to_pylist(), part.column("text"), window))
+        tables = compile_patterns(part.column("item_id").to_pylist(), part.column("text"), window)
 
         def search(batches: Iterator[pa.RecordBatch], tables=tables, earlier=block > 0) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 if len(batch):
-                    yield _search(batch, text, tables.value, column, earlier)
+                    yield _search(batch, text, tables, column, earlier)
 
         docs = docs.mapInArrow(search, schema)
     return docs

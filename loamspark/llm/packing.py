@@ -55,10 +55,9 @@ def first_fit(sizes: list[int], room: int) -> list[int]:
 
 def document_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE) -> DataFrame:
     """Pieces of at most ``sequence`` ids of every document: doc_id, start, length, ids_crc32, doc_tokens."""
-    held = docs.sparkSession.sparkContext.broadcast(definition)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = tokens.TextTokenizer(held.value)
+        tokenizer = tokens.TextTokenizer(definition)
         for batch in batches:
             row, start, length, crc, total = [], [], [], [], []
             for i, ids in enumerate(tokenizer.encode(batch.column(1))):
