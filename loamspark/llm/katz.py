@@ -36,6 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamspark.llm import rawtext
+from loamspark.llm.packed import expand, plain, squeeze, unplain
 from loamspark.llm.quality import remainder
 from loamspark.session import RoundFiles
 
@@ -46,35 +47,6 @@ SLOTS = 1 << SLOT_BITS
 END = np.uint64(0x5EED_0F_7E87_0001)
 
 
-def squeeze(values: np.ndarray) -> bytes:
-    """Compresses whole numbers for storage; sorted ones become small."""
-    import zstandard
-
-    steps = np.diff(values.astype(np.uint64), prepend=np.uint64(0))
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes())
-
-
-def expand(data: bytes) -> np.ndarray:
-    import zstandard
-
-    steps = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(8, -1)
-    return np.cumsum(np.ascontiguousarray(steps.T).view(np.uint64).ravel(), dtype=np.uint64)
-
-
-def plain(values: np.ndarray) -> bytes:
-    """Compresses unsorted counts and numbers."""
-    import zstandard
-
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(values.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes())
-
-
-def unplain(data: bytes) -> np.ndarray:
-    import zstandard
-
-    parts = np.frombuffer(zstandard.ZstdDecompressor().decompress(data), np.uint8).reshape(4, -1)
-    return np.ascontiguousarray(parts.T).view("<u4").ravel().astype(np.int64)
-
-
 def slot_of(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
 

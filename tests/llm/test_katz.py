@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from loamspark.llm import katz, rawtext
+from loamspark.llm import katz, packed, rawtext
 
 WORD = re.compile("[^\x20\x09-\x0d]+")
 
@@ -80,5 +80,5 @@ def test_nothing_to_learn_from(spark):
 
 def test_stored_numbers_round_trip():
     x = np.array([3, 3, 9, 2**63, 2**64 - 1], np.uint64)
-    assert (katz.expand(katz.squeeze(x)) == x).all() and len(katz.expand(katz.squeeze(x[:0]))) == 0
-    assert katz.unplain(katz.plain(np.array([5, 0, 70_000]))).tolist() == [5, 0, 70_000]
+    assert (packed.expand(packed.squeeze(x)) == x).all() and len(packed.expand(packed.squeeze(x[:0]))) == 0
+    assert packed.unplain(packed.plain(np.array([5, 0, 70_000]))).tolist() == [5, 0, 70_000]
