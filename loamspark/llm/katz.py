@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loamspark.llm import rawtext
+from loamspark.llm import packed, rawtext
 from loamspark.llm.packed import expand, plain, squeeze, unplain
 from loamspark.llm.quality import remainder
 from loamspark.session import RoundFiles
@@ -115,27 +115,16 @@ def _ask(blocks: DataFrame, keys: Callable, parts: Callable, answer: Callable, b
         for batch in batches:
             for row in batch.to_pylist():
                 own, seen = keys(row)
-                edge = np.searchsorted(parts(own), np.arange(buckets + 1))
-                some = np.flatnonzero(edge[1:] > edge[:-1])
-                slices = [(own[edge[b] : edge[b + 1]], seen[edge[b] : edge[b + 1]]) for b in some]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(some), pa.array([row["block"]] * len(some), pa.int64()), pa.array([squeeze(k) for k, _ in slices], pa.binary()), pa.array([plain(n) for _, n in slices], pa.binary())],
-                    names=["bucket", "block", "keys", "seen"],
-                )
+                yield packed.ask(row["block"], own, seen, parts(own), buckets)
 
     def total(table: pa.Table) -> pa.Table:
-        own = [expand(k) for k in table.column("keys").to_pylist()]
-        seen = np.concatenate([unplain(n) for n in table.column("seen").to_pylist()])
-        distinct, place = np.unique(np.concatenate(own), return_inverse=True)
-        totals = np.bincount(place, seen, minlength=len(distinct)).astype(np.int64)
-        cut = np.cumsum([0, *map(len, own)])
-        back = [plain(totals[place[a:b]]) for a, b in zip(cut[:-1], cut[1:])]
+        distinct, totals, back = packed.answer(table)
         more = answer(distinct[totals > 0], totals[totals > 0])
         bucket = table.column("bucket")[0].as_py()
-        out = {"bucket": [bucket] * (len(own) + 1), "block": [*table.column("block").to_pylist(), None], "counts": [*back, None]}
-        return pa.table(out | {name: pa.array([None] * len(own) + [value]) for name, value in more.items()})
+        out = {"bucket": [bucket] * (len(back) + 1), "block": [*table.column("block").to_pylist(), None], "counts": [*back, None]}
+        return pa.table(out | {name: pa.array([None] * len(back) + [value]) for name, value in more.items()})
 
-    asked = blocks.select("block", *columns).mapInArrow(split, "bucket long, block long, keys binary, seen binary")
+    asked = blocks.select("block", *columns).mapInArrow(split, packed.ASKED)
     return asked.groupBy("bucket").applyInArrow(total, f"bucket long, block long, counts binary, {extra}")
 
 
