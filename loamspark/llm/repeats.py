@@ -19,8 +19,8 @@ Documents are read once into compressed blocks.  A block asks once for each of
 its distinct fingerprints, so a passage in every document is one entry per block.
 
 Defined cases: a null text has no bytes and stays null; repeated rows repeat
-each other; an empty table gives no rows; an input column named ``repeats`` is
-replaced.
+each other; an empty table gives no rows; an input column with the
+name of the new one is replaced.
 """
 
 from __future__ import annotations
@@ -146,8 +146,8 @@ def _open_starts(parsed: list, known: _Block) -> list[tuple[np.ndarray, np.ndarr
     return out
 
 
-def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
-    """``docs`` with a column ``repeats``: the removed spans (begin, end, begin, ...) in bytes, and what is kept.
+def remove_repeats(docs: DataFrame, as_text: bool = False, column: str = "repeats") -> DataFrame:
+    """``docs`` with a column (``repeats``) of the removed spans (begin, end, begin, ...) in bytes, and what is kept.
 
     What is kept are the exact bytes; ``as_text`` makes it a string instead, in
     which a character that was cut in half is left out.
@@ -155,7 +155,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     spark = docs.sparkSession
     files = RoundFiles(spark)
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    docs = docs.drop("repeats")
+    docs = docs.drop(column)
     blocks = files.write(read_blocks(docs))
 
     def rows(block: int, keys: np.ndarray) -> pa.RecordBatch:
@@ -188,7 +188,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
     by_phrase = by_phrase.withColumn("step", F.lit(1))
     by_start = answers(blocks.groupBy("block").cogroup(by_phrase.groupBy("block")).applyInArrow(second_pass, packed.ASKED)).withColumn("step", F.lit(2))
     kept_type = T.StringType() if as_text else T.BinaryType()
-    schema = T.StructType([*docs.schema, T.StructField("repeats", T.StructType([T.StructField("spans", T.ArrayType(T.LongType())), T.StructField("kept", kept_type)]))])
+    schema = T.StructType([*docs.schema, T.StructField(column, T.StructType([T.StructField("spans", T.ArrayType(T.LongType())), T.StructField("kept", kept_type)]))])
 
     def last_pass(key: tuple, own: pa.Table, known: pa.Table) -> pa.Table:
         keys, parsed = _first_keys(own.column("data")[0].as_py())
@@ -213,7 +213,7 @@ def remove_repeats(docs: DataFrame, as_text: bool = False) -> DataFrame:
             if as_text:
                 kept = [None if k is None else k.decode("utf-8", "ignore") for k in kept]
             report = pa.StructArray.from_arrays([pa.array(spans, pa.list_(pa.int64())), pa.array(kept, pa.string() if as_text else pa.binary())], names=["spans", "kept"])
-            out.append(rawtext.with_columns(batch, repeats=report))
+            out.append(rawtext.with_columns(batch, **{column: report}))
         return pa.Table.from_batches(out)
 
     return blocks.groupBy("block").cogroup(by_phrase.union(by_start).groupBy("block")).applyInArrow(last_pass, schema)

@@ -51,8 +51,8 @@ def test_kept_bytes(spark, monkeypatch, block):
 
 
 def test_kept_text_and_empty_tables(spark):
-    text = "é" + "soil " * 100
-    docs = spark.createDataFrame([(1, text), (2, "è" + text[1:]), (3, None)], "doc_id long, text string")
+    text = "soil " * 100  # followed by letters that differ in their second byte only
+    docs = spark.createDataFrame([(1, text + "é."), (2, text + "è,"), (3, None)], "doc_id long, text string")
     got = {r.doc_id: r.repeats.kept for r in repeats.remove_repeats(docs, as_text=True).collect()}
-    assert got == {1: "", 2: "", 3: None}
+    assert got == {1: ".", 2: ",", 3: None}
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
