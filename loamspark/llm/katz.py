@@ -41,7 +41,7 @@ from loamspark.llm.quality import remainder
 from loamspark.session import RoundFiles
 
 #: Bits of a slot, counts that get their own discount, tokens held in one block.
-SLOT_BITS, DISCOUNTED, BLOCK = 20, 5, 4_000_000
+SLOT_BITS, DISCOUNTED, BLOCK = 20, 5, 1_500_000
 SLOTS = 1 << SLOT_BITS
 #: The token that ends every text, and is the context of every first word.
 END = np.uint64(0x5EED_0F_7E87_0001)

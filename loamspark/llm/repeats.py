@@ -40,7 +40,7 @@ from loamspark.session import RoundFiles
 #: Bytes of a passage, of the rolling hash, and within which one start has its cut.
 LENGTH, GRAM, REACH = 400, 16, 200
 #: Bytes of text in a block.
-BLOCK = 32 << 20
+BLOCK = 12 << 20
 
 
 def read_blocks(docs: DataFrame) -> DataFrame:
