@@ -36,7 +36,7 @@ def normalize_logger(statname: Column) -> Column:
     """Station name without the underscore in position 4 (``QAR_A`` is ``QARA``)."""
     return F.when(
         F.substring(statname, 4, 1) == "_",
-        F.concat(F.substring(statname, 1, 3), F.substring(statname, 5, 1 << 30)),
+        F.concat(F.substring(statname, 1, 3), F.substr(statname, F.lit(5))),
     ).otherwise(statname)
 
 

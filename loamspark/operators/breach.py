@@ -41,7 +41,7 @@ _log = logging.getLogger(__name__)
 #: Minimum drop per cell imposed along breached paths (elevation units).
 EPSILON = 1e-5
 MAX_ROUNDS = 64
-OUTSIDE = -1
+OUTSIDE = -(1 << 63)
 
 
 def cell_id(r: Column, c: Column) -> Column:

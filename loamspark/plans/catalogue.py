@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loamspark.plans.ingest import _PROFILE_CTE, SOIL_SENSOR, ingest_frame
 from loamspark.plans.soil import DEPTHS
-from loamspark.session import output_dir
+from loamspark.session import output_dir, path_exists
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
 
@@ -76,13 +76,7 @@ KEY = ["download", "site", "ts", "variable"]
 
 def append_observations(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
     """Appends the facts not stored yet; rerunning with the same rows adds nothing."""
-    try:
-        stored = spark.read.parquet(path).select(*KEY)
-        new = facts.join(stored, KEY, "left_anti")
-    except Exception as err:  # the table does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        new = facts
+    new = facts.join(spark.read.parquet(path).select(*KEY), KEY, "left_anti") if path_exists(spark, path) else facts
     new.dropDuplicates(KEY).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 

@@ -143,6 +143,12 @@ def output_dir(spark: SparkSession, name: str, base: str | None = None) -> str:
     return f"{base.rstrip('/')}/{name}/run-{uuid.uuid4().hex[:12]}"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in the file system it names."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of table ``name`` stored as Parquet in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")

@@ -131,7 +131,7 @@ def soil_profile_stream_hourly(
     parsed = rows.select("site", ts.alias("ts"), *VWC_COLUMNS).where(F.col("ts").isNotNull())
     long = parsed.select(
         "site",
-        F.date_trunc("hour", "ts").alias("hour_start"),
+        F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"),
         F.inline(F.array(*[F.struct(F.lit(d).alias("depth"), F.col(f"vwc_{d}").alias("vwc")) for d in DEPTHS])),
     )
     hourly = long.groupBy(*key).agg(

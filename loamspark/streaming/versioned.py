@@ -17,25 +17,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _committed(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+from loamspark.session import path_exists
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] | None = None) -> None:
     """Writes ``df`` as batch ``batch_id`` of the table at ``path`` (once)."""
     target = f"{path}/batch_id={batch_id}"
-    if _committed(df.sparkSession, target):
+    if path_exists(df.sparkSession, target + "/_SUCCESS"):
         return
     writer = df.write.mode("append")
     if partition_by:
@@ -45,7 +33,7 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
 
 def read_all(spark: SparkSession, path: str, schema_df: DataFrame | None = None) -> DataFrame | None:
     """Every committed row of the table with its ``batch_id``; None before the first write."""
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         return None
     return spark.read.option("basePath", path).parquet(path)
 
