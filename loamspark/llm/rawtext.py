@@ -18,7 +18,16 @@ import pyarrow as pa
 CHUNK_BYTES = 1 << 21
 
 _BASE = 0x9E3779B97F4A7C15
-_POWERS: dict[str, np.ndarray] = {}
+
+
+class _Cache(dict):
+    """Tables that each process makes for itself: sent to another one, it arrives empty."""
+
+    def __reduce__(self):
+        return _Cache, ()
+
+
+_POWERS = _Cache()
 
 
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
