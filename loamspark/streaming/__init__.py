@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep result tables current as input arrives.
 
-Results are upserted into versioned tables (see :mod:`loamspark.streaming.versioned`):
-each micro-batch writes the rows it changed under its batch id, and readers
-keep the latest version of each key.  Together with the stream checkpoint
-this makes a restart neither lose nor repeat rows.
+Each micro-batch stages its rows by bucket and replaces the results of the
+buckets it touched (see :mod:`loamspark.streaming.buckets`).  Together with the
+stream checkpoint this makes a restart neither lose nor repeat rows.
 """

@@ -1,16 +1,19 @@
 """Streaming jobs: logger ingest, hourly profile means and monthly flow totals.
 
 Each job reads its input table as a file stream (new files are new input,
-in any order and lateness), keeps its result in a versioned table under a
+in any order and lateness), keeps its result in a bucketed table under a
 state folder, and returns the current result.  Calling a job again with the
 same ``state_dir`` resumes from its checkpoint: files already processed are
-not read again and nothing is lost.  Without ``state_dir`` a fresh run
-folder is used and the whole input is processed.
+not read again, and a batch that was cut off is replaced.  Without
+``state_dir`` a fresh run folder is used and the whole input is processed.
+
+Buckets follow the order in which data arrives where they can (the month of a
+download or reading), so a batch of new data recomputes the newest bucket only.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamspark.functions.timeparse import parse_timestamp, shift_hours
@@ -19,11 +22,12 @@ from loamspark.plans.ingest import PROFILE_COLUMNS, LoggerIngest
 from loamspark.plans.soil import CLOCK_OFFSET_HOURS, DEPTHS, VWC_COLUMNS
 from loamspark.plans.streamflow import parse_flow_rows, resolve_flow_days
 from loamspark.session import checkpoint_dir, output_dir, table_path
+from loamspark.sources.logger import download_date
 from loamspark.sources.tables import read_table
-from loamspark.streaming.versioned import VersionedTable, read_all, write_batch
+from loamspark.streaming.buckets import read_buckets, replace_buckets, stage_batch
 
-#: Hash buckets of the staged logger lines (partition pruning when re-ingesting a download).
-LINE_BUCKETS = 64
+#: Hash buckets of the gauges in the monthly flow totals.
+GAUGE_BUCKETS = 32
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -54,6 +58,11 @@ def _state(spark: SparkSession, name: str, state_dir: str | None) -> str:
     return state_dir.rstrip("/") if state_dir else output_dir(spark, name)
 
 
+def _month(day: Column) -> Column:
+    """Bucket of a date or time: its year and month as one number, 0 when null."""
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
+
+
 def _run(stream_writer, checkpoint: str) -> None:
     query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
@@ -66,45 +75,33 @@ def _run(stream_writer, checkpoint: str) -> None:
 def logger_stream_ingest(
     spark: SparkSession, folder: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Streams ``logger_lines`` into the profile table, re-ingesting each touched download.
+    """Streams ``logger_lines`` into the profile table.
 
-    A micro-batch stages its lines (bucketed by download), then re-runs the
-    batch ingest on every touched download whose lines 1..max are all
-    present, replacing that download's profile rows and rejects.  Lines may
-    arrive in any order and batches; the result equals a batch ingest of
-    everything seen.
+    A micro-batch stages its lines by the month of their download, then re-runs
+    the batch ingest on the complete downloads (lines 1 to the highest all
+    present) of the months it touched and replaces their profile rows and
+    rejects.  Lines may arrive in any order and batches; the result equals a
+    batch ingest of everything seen.
     """
     base = _state(spark, "logger_stream_ingest", state_dir)
     wiring = read_table(spark, folder, "sensor_wiring")
     design = read_table(spark, folder, "plot_design")
-    profile = VersionedTable(base + "/profile", ["download"])
-    rejects = VersionedTable(base + "/rejects", ["download"])
-    staging = base + "/staged_lines"
-    bucket = F.pmod(F.xxhash64("download"), F.lit(LINE_BUCKETS)).cast("int")
+    month = _month(download_date(F.col("download")))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("download", "line_no", "text").withColumn("bucket", bucket)
-        write_batch(batch, staging, batch_id, partition_by=["bucket"])
-        touched = batch.select("download", "bucket").distinct()
-        buckets = [row[0] for row in touched.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        staged = read_all(batch.sparkSession, staging).where(F.col("bucket").isin(buckets))
-        staged = staged.join(touched, ["download", "bucket"], "left_semi").dropDuplicates(["download", "line_no"])
+        lines = batch.select("download", "line_no", "text").withColumn("bucket", month)
+        staged = stage_batch(lines, base + "/staged_lines", batch_id).dropDuplicates(["download", "line_no"])
         complete = staged.groupBy("download").agg(
             F.min("line_no").alias("lo"), F.max("line_no").alias("hi"), F.count(F.lit(1)).alias("n")
         ).where((F.col("lo") == 1) & (F.col("n") == F.col("hi")))
-        lines = staged.join(complete.select("download"), "download", "left_semi").select("download", "line_no", "text")
-        run = LoggerIngest(lines, wiring, design)
-        profile.write(run.profile().select(*PROFILE_COLUMNS), complete, batch_id)
-        rejects.write(run.rejects(), complete, batch_id)
+        run = LoggerIngest(staged.join(complete, "download", "left_semi").drop("bucket"), wiring, design)
+        replace_buckets(run.profile().select(*PROFILE_COLUMNS).withColumn("bucket", month), base + "/profile")
+        replace_buckets(run.rejects().withColumn("bucket", month), base + "/rejects")
 
     source = stream_table(spark, folder, "logger_lines", max_files_per_trigger)
     _run(source.writeStream.foreachBatch(process), base + "/checkpoint")
-    out = profile.read(spark)
-    if out is None:
-        return spark.createDataFrame([], LoggerIngest.of_folder(spark, folder).profile().select(*PROFILE_COLUMNS).schema)
-    return out.select(*PROFILE_COLUMNS)
+    schema = ", ".join(["ts timestamp_ntz", "site string", *(f"{c} double" for c in VWC_COLUMNS), "download string", "bucket int"])
+    return read_buckets(spark, base + "/profile", schema).select(*PROFILE_COLUMNS)
 
 
 # ---------------------------------------------------------------------------
@@ -116,36 +113,26 @@ def soil_profile_stream_hourly(
 ) -> DataFrame:
     """Hourly mean water content per site and depth, kept current as profile rows stream in.
 
-    Identical repeated rows count once (streaming de-duplication), rows with
-    an unreadable time are skipped, and a stateful streaming aggregation
-    keeps sums and counts per ``(site, hour, depth)``; every micro-batch
-    upserts the groups it changed.  No watermark is set because late rows
-    must still count, so the de-duplication state grows with the distinct
+    Identical repeated rows count once, however late they come, and rows with an
+    unreadable time are skipped.  Rows are staged by month; a micro-batch
+    recomputes the months it touched, so no streaming state grows with the
     rows seen.
     """
     base = _state(spark, "soil_profile_stream_hourly", state_dir)
-    key = ["site", "hour_start", "depth"]
-    table = VersionedTable(base + "/hourly", key)
-    rows = stream_table(spark, folder, "soil_profile", max_files_per_trigger).dropDuplicates()
     ts = shift_hours(parse_timestamp(F.col("logged_at")), CLOCK_OFFSET_HOURS)
-    parsed = rows.select("site", ts.alias("ts"), *VWC_COLUMNS).where(F.col("ts").isNotNull())
-    long = parsed.select(
-        "site",
-        F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start"),
-        F.inline(F.array(*[F.struct(F.lit(d).alias("depth"), F.col(f"vwc_{d}").alias("vwc")) for d in DEPTHS])),
-    )
-    hourly = long.groupBy(*key).agg(
-        F.sum("vwc").alias("_s"), F.count("vwc").alias("_nv"), F.count(F.lit(1)).alias("n")
-    ).select(*key, F.try_divide(F.col("_s"), F.col("_nv")).alias("vwc_mean"), "n")
+    depths = F.inline(F.array(*[F.struct(F.lit(d).alias("depth"), F.col(f"vwc_{d}").alias("vwc")) for d in DEPTHS]))
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch, batch_id)
+        readable = batch.withColumn("ts", ts).where(F.col("ts").isNotNull()).withColumn("bucket", _month(F.col("ts")))
+        rows = stage_batch(readable, base + "/staged_rows", batch_id).dropDuplicates()
+        hour = F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour_start")
+        hourly = rows.select("bucket", "site", hour, depths).groupBy("bucket", "site", "hour_start", "depth")
+        replace_buckets(hourly.agg(F.avg("vwc").alias("vwc_mean"), F.count(F.lit(1)).alias("n")), base + "/hourly")
 
-    _run(hourly.writeStream.outputMode("update").foreachBatch(process), base + "/checkpoint")
-    out = table.read(spark)
-    if out is None:
-        return spark.createDataFrame([], "site string, hour_start timestamp_ntz, depth int, vwc_mean double, n bigint")
-    return out.select("site", "hour_start", "depth", "vwc_mean", "n")
+    source = stream_table(spark, folder, "soil_profile", max_files_per_trigger)
+    _run(source.writeStream.foreachBatch(process), base + "/checkpoint")
+    schema = "site string, hour_start timestamp_ntz, depth int, vwc_mean double, n bigint, bucket int"
+    return read_buckets(spark, base + "/hourly", schema).drop("bucket")
 
 
 # ---------------------------------------------------------------------------
@@ -157,40 +144,25 @@ def flow_stream_monthly_totals(
 ) -> DataFrame:
     """Monthly flow totals per gauge, kept current as daily rows stream in.
 
-    A micro-batch quarantines rows with an unreadable day, stages the others
-    by month, and recomputes the touched gauge-months from every staged row
-    of those months (repeated gauge-days resolved as in the batch parser),
-    replacing their previous totals.
+    A micro-batch sets rows with an unreadable day aside, stages the others by
+    a hash of their gauge, and recomputes the buckets it touched from all
+    their rows (repeated gauge-days resolved as in the batch parser).
     """
     base = _state(spark, "flow_stream_monthly_totals", state_dir)
-    key = ["gauge", "year", "month"]
-    table = VersionedTable(base + "/monthly", key)
-    staging = base + "/staged_days"
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_flow_rows(batch)
-        write_batch(parsed.where(F.col("day").isNull()), base + "/rejects", batch_id)
-        valid = parsed.where(F.col("day").isNotNull()).select(
-            "gauge", "day", "flow_cf", F.year("day").alias("year"), F.month("day").alias("month")
-        )
-        write_batch(valid, staging, batch_id, partition_by=["year", "month"])
-        touched = valid.select(*key).distinct()
-        months = [(r[0], r[1]) for r in touched.select("year", "month").distinct().collect()]
-        if not months:
-            return
-        cond = F.lit(False)
-        for y, m in months:
-            cond = cond | ((F.col("year") == y) & (F.col("month") == m))
-        staged = read_all(batch.sparkSession, staging).where(cond).join(touched, key, "left_semi")
-        days = resolve_flow_days(staged.select("gauge", "day", "flow_cf"))
+        bucket = F.pmod(F.xxhash64("gauge"), F.lit(GAUGE_BUCKETS)).cast("int")
+        parsed = parse_flow_rows(batch).withColumn("bucket", bucket)
+        rejects = parsed.where(F.col("day").isNull()).withColumn("batch", F.lit(batch_id).cast("long"))
+        replace_buckets(rejects, base + "/rejects", "batch")
+        valid = parsed.where(F.col("day").isNotNull()).select("gauge", "day", "flow_cf", "bucket")
+        days = resolve_flow_days(stage_batch(valid, base + "/staged_days", batch_id))
         monthly = days.groupBy("gauge", F.year("day").alias("year"), F.month("day").alias("month")).agg(
             strict_sum(F.col("flow_cf")).alias("total"), F.count(F.lit(1)).alias("n_days")
         )
-        table.write(monthly, touched, batch_id)
+        replace_buckets(monthly.withColumn("bucket", bucket), base + "/monthly")
 
     source = stream_table(spark, folder, "daily_flow", max_files_per_trigger)
     _run(source.writeStream.foreachBatch(process), base + "/checkpoint")
-    out = table.read(spark)
-    if out is None:
-        return spark.createDataFrame([], "gauge string, year int, month int, total double, n_days bigint")
-    return out.select("gauge", "year", "month", "total", "n_days")
+    schema = "gauge string, year int, month int, total double, n_days bigint, bucket int"
+    return read_buckets(spark, base + "/monthly", schema).drop("bucket")
