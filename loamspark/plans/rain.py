@@ -46,6 +46,19 @@ def find_dry_days(rows: DataFrame, by: str = "station", order: str = "day", valu
     return rows.withColumn("_total", total).where(F.col("_total") == 0).select(by, order).distinct()
 
 
+def dry_spells(rows: DataFrame) -> DataFrame:
+    """Longest runs of calendar days without rain per station.
+
+    A day is dry when all its rows report zero; rain, a null and a missing day
+    each end a run.
+    """
+    dry = rows.groupBy("station", "day").agg(F.bool_and(F.coalesce(F.col("prcp") == 0, F.lit(False))).alias("dry")).where("dry")
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy("station").orderBy("day")))
+    return dry.withColumn("run", run).groupBy("station", "run").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("n_days")
+    ).drop("run")
+
+
 def dry_days(spark: SparkSession, folder: str) -> DataFrame:
     """Dry days per rain station."""
     return find_dry_days(rain_rows(spark, folder))

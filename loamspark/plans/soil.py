@@ -20,7 +20,7 @@ from loamspark.functions.codes import site_plot, site_subplot
 from loamspark.functions.timeparse import parse_timestamp, shift_hours
 from loamspark.operators.aggregates import exact_quantiles, strict_avg
 from loamspark.operators.joins import lookup
-from loamspark.plans.rain import DRY_DAYS_SQL, find_dry_days, rain_rows
+from loamspark.plans.rain import DRY_DAYS_SQL, dry_spells, find_dry_days, rain_rows
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
 
@@ -156,15 +156,20 @@ def plot_daily_et(spark: SparkSession, folder: str) -> DataFrame:
     return daily_et(hourly_means(storage_series(usable_profile(spark, folder))))
 
 
-def dry_day_band(et: DataFrame, plot_station: DataFrame, dry: DataFrame, limit: float = 0.5) -> DataFrame:
-    """Daily quantile band of plot ET over dry days, keeping days with 0 < median < 1.9."""
-    kept = (
+def dry_day_et(et: DataFrame, plot_station: DataFrame, dry: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Plot ET below ``limit`` in size on days that are dry at any of the plot's rain stations."""
+    return (
         et.where(F.abs(F.col("et")) < limit)
         .join(lookup(plot_station), "plot")
         .join(dry, ["station", "day"], "left_semi")
         .dropDuplicates(["plot", "day"])
+        .select(*et.columns)
     )
-    band = kept.groupBy("day").agg(
+
+
+def dry_day_band(et: DataFrame, plot_station: DataFrame, dry: DataFrame, limit: float = 0.5) -> DataFrame:
+    """Daily quantile band of plot ET over dry days, keeping days with 0 < median < 1.9."""
+    band = dry_day_et(et, plot_station, dry, limit).groupBy("day").agg(
         exact_quantiles(F.col("et"), BAND_PROBS).alias("_q"), F.count(F.lit(1)).alias("n_plots")
     )
     band = band.select(
@@ -193,6 +198,45 @@ def dry_day_et_band(spark: SparkSession, folder: str, out_dir: str | None = None
     return publish(dry_day_et_frame(spark, folder), "dry_day_et_band", out_dir, order_by=["day"])
 
 
+def spell_water_use(hourly: DataFrame, stations: DataFrame, spells: DataFrame, night_hour: int = 4) -> DataFrame:
+    """Soil water used per dry spell by each plot and subplot of ``stations``.
+
+    ET of a day is ``S0 - S0 of the next calendar day + 24 x (Sn - S0) / n``;
+    it is null where one of the three is missing, so gaps are never bridged.
+    Each spell is joined by day, together with the day after it, whose
+    midnight storage closes the drawdown.
+    """
+    at = hourly.where(F.col("hour").isin(0, night_hour)).groupBy("plot", "subplot", "day").agg(
+        F.max(F.when(F.col("hour") == 0, F.col("storage_mean"))).alias("s0"),
+        F.max(F.when(F.col("hour") == night_hour, F.col("storage_mean"))).alias("sn"),
+    )
+    w = Window.partitionBy("plot", "subplot").orderBy("day")
+    next_s0 = F.when(F.lead("day").over(w) == F.date_add("day", 1), F.lead("s0").over(w))
+    slope = (F.col("sn") - F.col("s0")) / F.lit(float(night_hour))
+    days = at.withColumn("et", F.col("s0") - next_s0 + F.lit(24.0) * slope)
+    after = F.date_add("last_day", 1)
+    spell_days = spells.withColumn("day", F.explode(F.sequence("first_day", after)))
+    same_site = days["plot"].eqNullSafe(stations["plot"]) & days["subplot"].eqNullSafe(stations["subplot"])
+    sites = days.join(stations, same_site).select(days["plot"], days["subplot"], "station", "day", "s0", "et")
+    joined = sites.join(spell_days, ["station", "day"])
+    et = F.when(F.col("day") <= F.col("last_day"), F.col("et"))
+    used = joined.groupBy("plot", "subplot", "station", "first_day", "last_day", "n_days").agg(
+        F.count(et).alias("n_et"),
+        F.avg(et).alias("et_mean"),
+        (F.max(F.when(F.col("day") == F.col("first_day"), F.col("s0"))) - F.max(F.when(F.col("day") == after, F.col("s0")))).alias("drawdown"),
+    )
+    return used.where(F.col("n_et") > 0)
+
+
+def dry_spell_water_use(spark: SparkSession, folder: str) -> DataFrame:
+    """Water use of each plot and subplot in every run of days without rain at its station."""
+    site = F.col("site")
+    stations = read_table(spark, folder, "soil_profile").select(
+        site_plot(site).alias("plot"), site_subplot(site).alias("subplot"), "station"
+    ).distinct()
+    return spell_water_use(hourly_storage_means(spark, folder), stations, dry_spells(rain_rows(spark, folder)))
+
+
 def single_day_et(spark: SparkSession, folder: str, day: str = "2019-01-01", night_hour: int = 6) -> DataFrame:
     """ET of each plot on one day, averaging each depth over subplots before integrating.
 
@@ -515,3 +559,29 @@ FROM soil_profile
 WHERE NOT coalesce(regexp_matches(logged_at, '^\d{{4}}-\d{{2}}-\d{{2}} \d{{2}}:\d{{2}}:\d{{2}}$'), false)
    OR TRY_CAST(logged_at AS TIMESTAMP) IS NULL OR NOT ({_COMPLETE_ROWS})
 """
+
+DRY_SPELL_WATER_USE_SQL = "WITH hourly AS (" + HOURLY_STORAGE_MEANS_SQL + r"""),
+dry AS (
+  SELECT station, day, day - CAST(row_number() OVER (PARTITION BY station ORDER BY day) AS INT) AS run
+  FROM (SELECT station, day FROM daily_rain GROUP BY station, day HAVING count(*) = count(*) FILTER (WHERE prcp = 0))),
+spells AS (
+  SELECT station, CAST(min(day) AS DATE) AS first_day, CAST(max(day) AS DATE) AS last_day, count(*) AS n_days
+  FROM dry GROUP BY station, run),
+sites AS (
+  SELECT DISTINCT TRY_CAST(regexp_extract(site, '^[0-9]+') AS INT) AS plot,
+         NULLIF(regexp_extract(site, '^[0-9]+([A-Za-z]+)$', 1), '') AS subplot, station FROM soil_profile),
+s0 AS (SELECT plot, subplot, day, storage_mean AS s FROM hourly WHERE hour = 0),
+s4 AS (SELECT plot, subplot, day, storage_mean AS s FROM hourly WHERE hour = 4),
+et AS (
+  SELECT a.plot, a.subplot, a.day, a.s - b.s + 24.0 * ((n.s - a.s) / 4.0) AS et
+  FROM s0 a JOIN s0 b ON b.plot = a.plot AND b.subplot IS NOT DISTINCT FROM a.subplot AND b.day = a.day + 1
+  JOIN s4 n ON n.plot = a.plot AND n.subplot IS NOT DISTINCT FROM a.subplot AND n.day = a.day),
+used AS (
+  SELECT t.plot, t.subplot, p.station, p.first_day, p.last_day, p.n_days, count(*) AS n_et, avg(et.et) AS et_mean
+  FROM spells p JOIN sites t ON t.station = p.station
+  JOIN et ON et.plot = t.plot AND et.subplot IS NOT DISTINCT FROM t.subplot AND et.day BETWEEN p.first_day AND p.last_day
+  GROUP BY ALL)
+SELECT u.*, a.s - b.s AS drawdown FROM used u
+LEFT JOIN s0 a ON a.plot = u.plot AND a.subplot IS NOT DISTINCT FROM u.subplot AND a.day = u.first_day
+LEFT JOIN s0 b ON b.plot = u.plot AND b.subplot IS NOT DISTINCT FROM u.subplot AND b.day = u.last_day + 1
+"""

@@ -15,6 +15,8 @@ Python step is the per-series recursive filter.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,6 +39,8 @@ BACI_ERROR_YEARS = 5
 DAILY_OUTLIER_CFS = 10.0
 #: Monthly difference (ft3/s summed over days) above which a month is dropped.
 MONTHLY_OUTLIER = 100000.0
+#: Random deals behind a p-value: its standard error stays below 0.004.
+RANDOM_DEALS = 20_000
 
 
 # ---------------------------------------------------------------------------
@@ -254,6 +258,47 @@ def baci_monthly_effect_true_count(spark: SparkSession, folder: str) -> DataFram
     return baci_effect(monthly_water_balance(spark, folder), error_years=None, rain="mean")
 
 
+def intervention_test(monthly: DataFrame, cut_year: int = CUT_YEAR, deals: int = RANDOM_DEALS) -> DataFrame:
+    """Randomized intervention analysis of the monthly differences of each pair.
+
+    One row per pair and measure with months on both sides of ``cut_year``.
+    ``p_value`` is the share of ``deals`` random deals of all differences into
+    "before" and "after" (sizes kept) whose change is at least as large as the
+    observed one; changes equal up to rounding count.  A series holds one value
+    a month, so a group is bounded by the calendar.
+    """
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(f"d_{m}").alias("d")) for m in _MEASURES])
+    after = (F.col("year") >= cut_year).alias("after")
+    long = monthly.select("pair_id", "year", "month", after, F.inline(measures)).where(F.col("d").isNotNull())
+
+    def test(series: pd.DataFrame) -> pd.DataFrame:
+        series = series.sort_values(["year", "month"])
+        d, late = series["d"].to_numpy(), series["after"].to_numpy(bool)
+        n, n_after = len(d), int(late.sum())
+        columns = ["pair_id", "measure", "n_before", "n_after", "mean_before", "mean_after", "change", "p_value"]
+        if n_after in (0, n):
+            return pd.DataFrame(columns=columns)
+        before, since = d[~late].mean(), d[late].mean()
+        # With centred values the change grows with the sum dealt to "after".
+        centred = d - d.mean()
+        least = abs(centred[late].sum()) - 1e-9 * np.abs(d).sum()
+        rng, reached = np.random.default_rng(7), 0
+        for size in np.diff(np.append(np.arange(0, deals, 1000), deals)):
+            dealt = rng.random((size, n)).argpartition(n_after - 1, axis=1)[:, :n_after]
+            reached += int((np.abs(centred[dealt].sum(axis=1)) >= least).sum())
+        row = (series["pair_id"].iloc[0], series["measure"].iloc[0], n - n_after, n_after, before, since, since - before, reached / deals)
+        return pd.DataFrame([row], columns=columns)
+
+    kind = ("pair_id long, measure string, n_before long, n_after long, "
+            "mean_before double, mean_after double, change double, p_value double")
+    return long.groupBy("pair_id", "measure").applyInPandas(test, kind)
+
+
+def restoration_effect_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the treatment-minus-control difference changed by more than chance explains."""
+    return intervention_test(monthly_water_balance(spark, folder))
+
+
 def normalized_difference(spark: SparkSession, folder: str, scale: float = 10.0) -> DataFrame:
     """Per pair, year and month: ``scale x difference / rain`` for each measure (not a percentage)."""
     monthly = monthly_water_balance(spark, folder)
