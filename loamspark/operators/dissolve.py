@@ -46,9 +46,14 @@ def boundary_sides(labelled: DataFrame, label: str) -> DataFrame:
 def _side_id(x: Column, y: Column, direction: Column) -> Column:
     """Long id of the directed side leaving corner ``(x, y)`` in ``direction`` (0 E, 1 S, 2 W, 3 N).
 
-    Corner coordinates must lie in ``[0, 2^30)``.
+    Corner coordinates take 31 bits each, so they may lie in ``[-2^30, 2^30)``;
+    one outside fails the job.
     """
-    return F.shiftleft(y.cast("long"), 33) + F.shiftleft(x.cast("long"), 2) + direction.cast("long")
+    half = 1 << 30
+    x, y = x.cast("long") + half, y.cast("long") + half
+    fits = x.between(0, 2 * half - 1) & y.between(0, 2 * half - 1)
+    side = F.shiftleft(y, 33).bitwiseOR(F.shiftleft(x, 2)).bitwiseOR(direction.cast("long"))
+    return F.when(fits, side).otherwise(F.raise_error(F.lit("cell coordinates beyond 2^30")).cast("long"))
 
 
 def _direction(dx: Column, dy: Column) -> Column:

@@ -25,6 +25,8 @@ ELEVATION_OFFSET = 1000.0
 STREAM_THRESHOLD = 1000
 #: Largest distance (cells) an outlet may be moved to reach a stream.
 SNAP_DISTANCE = 1000.0
+#: First search distance of snapping, and the factor by which it widens.
+FIRST_REACH, REACH_GROWTH = 16.0, 8.0
 
 
 def dem(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,15 +126,13 @@ def rasterize_outlets(spark: SparkSession, folder: str) -> DataFrame:
     return inside.groupBy(*KEY).agg(F.min("outlet_id").alias("outlet_id"), F.count(F.lit(1)).alias("n_outlets"))
 
 
-def snap(points: DataFrame, stream_cells: DataFrame, max_dist: float = SNAP_DISTANCE) -> DataFrame:
-    """Nearest stream cell centre within ``max_dist`` of each outlet, else its own cell.
+def nearest_within(points: DataFrame, stream_cells: DataFrame, reach: float) -> DataFrame:
+    """Nearest stream cell centre within ``reach`` of each outlet that has one: ``(outlet_id, dist, r, c)``.
 
-    Stream cells are keyed by square buckets of side ``max_dist``; each outlet
-    probes the 3 x 3 buckets around it by an equi-join, so candidate pairs are
-    limited to stream cells near an outlet.  Ties go to the smallest row,
-    then column.
+    Stream cells are keyed by square buckets of side ``reach``; an outlet meets
+    the 3 x 3 buckets around it.  Ties go to the smallest row, then column.
     """
-    b = float(max_dist)
+    b = float(reach)
     sc = stream_cells.select(
         "grid_id", "r", "c",
         F.floor((F.col("c") + 0.5) / b).alias("bx"), F.floor((F.col("r") + 0.5) / b).alias("by"),
@@ -144,17 +144,36 @@ def snap(points: DataFrame, stream_cells: DataFrame, max_dist: float = SNAP_DIST
         (F.floor(F.col("y") / b) + F.col("_p.j")).alias("by"),
     )
     dist = F.sqrt((F.col("x") - (F.col("c") + 0.5)) ** 2 + (F.col("y") - (F.col("r") + 0.5)) ** 2)
-    cand = o.join(sc, ["grid_id", "bx", "by"]).withColumn("dist", dist).where(F.col("dist") <= max_dist)
-    best = cand.groupBy("outlet_id").agg(F.min(F.struct("dist", "r", "c")).alias("_b"))
-    out = points.join(best, "outlet_id", "left")
-    snapped = F.col("_b").isNotNull()
+    near = o.join(sc, ["grid_id", "bx", "by"]).withColumn("dist", dist).where(F.col("dist") <= reach)
+    return near.groupBy("outlet_id").agg(F.min(F.struct("dist", "r", "c")).alias("_b")).select("outlet_id", "_b.*")
+
+
+def snap(points: DataFrame, stream_cells: DataFrame, max_dist: float = SNAP_DISTANCE) -> DataFrame:
+    """Nearest stream cell centre within ``max_dist`` of each outlet, else its own cell.
+
+    The search widens: outlets with a stream cell close by are settled in small
+    buckets, and only the others look further.  An outlet therefore meets few
+    stream cells unless streams are dense just beyond an empty surrounding.
+    """
+    spark = points.sparkSession
+    left, found = points, spark.createDataFrame([], "outlet_id long, dist double, r int, c int")
+    reach = min(FIRST_REACH, max_dist)
+    while True:
+        step = materialize(nearest_within(left, stream_cells, reach))
+        found = found.unionByName(step)
+        left = left.join(step, "outlet_id", "left_anti")
+        if reach >= max_dist or left.isEmpty():
+            break
+        reach = min(reach * REACH_GROWTH, max_dist)
+    out = points.join(found, "outlet_id", "left")
+    snapped = F.col("dist").isNotNull()
     return out.select(
         "outlet_id",
         "grid_id",
-        F.when(snapped, F.col("_b.r")).otherwise(F.floor("y").cast("int")).alias("r"),
-        F.when(snapped, F.col("_b.c")).otherwise(F.floor("x").cast("int")).alias("c"),
+        F.coalesce("r", F.floor("y").cast("int")).alias("r"),
+        F.coalesce("c", F.floor("x").cast("int")).alias("c"),
         snapped.alias("snapped"),
-        F.col("_b.dist").alias("dist"),
+        "dist",
     )
 
 
@@ -165,7 +184,7 @@ class Drainage:
         self.valid = valid
         self.edges = materialize(directions(valid))
         self.acc = drainage.accumulate(self.edges).withColumnRenamed("a", "acc")
-        self.snapped = snap(points, streams(self.acc, threshold), max_dist)
+        self.snapped = snap(points, materialize(streams(self.acc, threshold)), max_dist)
 
     def outlet_cells(self) -> DataFrame:
         """Valid snapped outlet cells; the smallest outlet id labels a shared cell."""
