@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamspark.plans import soil
+from tests.conftest import write_tables
 
 
 def test_storage_example(spark):
@@ -39,3 +40,28 @@ def test_loess_reproduces_a_quadratic():
     y = 0.5 * x * x - 3 * x + 2
     fitted = soil.loess_at(x, y, x)
     assert fitted == pytest.approx(y, abs=1e-6)
+
+
+def test_single_day_et_uses_plot_means_and_the_next_midnight(spark, scratch):
+    def reading(day, hour, site, vwc):
+        # The logger clock runs five hours behind.
+        at = dt.datetime(2019, 1, day, hour) - dt.timedelta(hours=5)
+        return (str(at), site, *[vwc] * len(soil.DEPTHS), "d", "s")
+
+    rows = [reading(1, 0, "1a", 30.0), reading(1, 0, "1b", 32.0), reading(1, 6, "1a", 31.0), reading(3, 0, "1a", 31.4)]
+    depths = ", ".join(f"vwc_{d} double" for d in soil.DEPTHS)
+    write_tables(spark, scratch, {"soil_profile": (rows, f"logged_at string, site string, {depths}, download string, station string")})
+    # Storage is 0.87 cm per percent: 31 % at both hours, then 31.4 %.
+    got = soil.single_day_et(spark, scratch).collect()
+    assert [(r.plot, round(r.et, 9)) for r in got] == [(1, round(0.87 * 0.4, 9))]
+
+
+def test_approximate_band_is_close_to_the_exact_one(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    exact = {(r.day, r.depth): r for r in soil.vwc_daily_depth_band(spark, folder).collect()}
+    approx = soil.vwc_band_approx(spark, folder).collect()
+    assert len(approx) == len(exact) > 0
+    for r in approx:
+        e = exact[r.day, r.depth]
+        assert r.last_ts == e.last_ts and e.vwc_p025 - 1 <= r.vwc_p025 <= r.vwc_p50 <= r.vwc_p975 <= e.vwc_p975 + 1
+        assert r.vwc_p50 == pytest.approx(e.vwc_p50, abs=1)
