@@ -104,13 +104,15 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             own = keys_of(unit)
             near = np.concatenate([own[:, :, None], own[:, :, None] ^ weights], axis=2)
             row, table, flip = (i.ravel() for i in np.indices(near.shape))
-            code = own @ (1 << bits * np.arange(tables))
+            signs = np.packbits((unit - mean) @ turn > 0, axis=1)
+            signs = np.pad(signs, ((0, 0), (0, -signs.shape[1] % 8)))  # whole 64-bit words
+            code = pa.array([x.tobytes() for x in signs], pa.binary())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(table), pa.array(near.ravel()), pa.array(flip > 0), batch.column("rep").take(pa.array(row)), pa.array(code[row])],
+                [pa.array(table), pa.array(near.ravel()), pa.array(flip > 0), batch.column("rep").take(pa.array(row)), code.take(pa.array(row))],
                 names=["tab", "key", "near", "rep", "code"],
             )
 
-    stored = distinct.mapInArrow(store, "tab long, key long, near boolean, rep long, code long")
+    stored = distinct.mapInArrow(store, "tab long, key long, near boolean, rep long, code binary")
     # A key only matters where a vector meets another one; large keys are cut into blocks.
     sizes = stored.groupBy("tab", "key").agg(F.count("*").alias("n"), F.count_if(~F.col("near")).alias("own")).filter("n > 1 and own > 0")
     cuts = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -126,9 +128,13 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     def screen(pdf: pd.DataFrame) -> pd.DataFrame:
         """Rows that meet a whole code close to their own."""
         pdf = pdf.sort_values(["tab", "key", "i", "j"], ignore_index=True)
-        code, rep, keep = pdf["code"].to_numpy(), pdf["rep"].to_numpy(), np.zeros(len(pdf), bool)
+        code = np.frombuffer(b"".join(pdf["code"]), np.uint64).reshape(len(pdf), -1)
+        rep, keep = pdf["rep"].to_numpy(), np.zeros(len(pdf), bool)
         for ask, answer in blocks(pdf):
-            close = (np.bitwise_count(code[ask][:, None] ^ code[answer]) <= APART * bits * tables) & (rep[ask][:, None] != rep[answer])
+            apart = np.zeros((len(ask), len(answer)), np.uint16)
+            for word in code.T:
+                apart += np.bitwise_count(word[ask][:, None] ^ word[answer])
+            close = (apart <= APART * size) & (rep[ask][:, None] != rep[answer])
             keep[ask], keep[answer] = close.any(axis=1), close.any(axis=0)
         return pdf[keep].drop(columns="code")
 

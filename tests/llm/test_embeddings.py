@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pandas as pd
+import pytest
 
 from loamspark.llm.components import components
 from loamspark.llm.embeddings import link_vectors
@@ -51,6 +53,24 @@ def test_links_found(spark, monkeypatch):
     assert all(got[i] == (0, i) for i, _ in odd)
 
 
+def pairs_found(spark, size):
+    """Links found between 2,500 vectors and one partner each at a cosine just above the least, and how many there are."""
+    rng = np.random.default_rng(11)
+    x, across = rng.normal(size=(2, 2500, size))
+    x /= np.linalg.norm(x, axis=1)[:, None]
+    across -= (across * x).sum(axis=1)[:, None] * x
+    across /= np.linalg.norm(across, axis=1)[:, None]
+    rows = np.concatenate([x, 0.902 * x + np.sqrt(1 - 0.902**2) * across])
+    got = link_vectors(spark.createDataFrame(pd.DataFrame({"vec_id": range(5000), "embedding": rows.tolist()}))).toPandas()
+    return got["n_links"].sum() / 2, 2500
+
+
+@pytest.mark.parametrize("size", [64, 128])
+def test_codes_of_whole_words(spark, size):
+    found, wanted = pairs_found(spark, size)
+    assert 0.985 * wanted <= found <= wanted
+
+
 def test_no_usable_vector(spark):
     rows = link_vectors(spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")).collect()
     assert sorted(map(tuple, rows)) == [(1, 0, 1), (2, 0, 2)]
