@@ -2,12 +2,14 @@
 
 A rotation is learned on a bounded sample so that the signs of the rotated
 vectors are balanced and close to them; the signs are each vector's binary
-code.  The code is cut into short keys, one table per key.  Similar vectors
-agree in at least one key but for one bit, so each vector is stored under its
-key and under all keys one bit away.  Vectors that meet nobody with a close
-whole code drop out; the others are compared by the cosine of the original
-vectors in double precision.  Pairs that several tables find count only in the
-first.
+code.  The code is cut into short keys, one table per key, and each vector is
+stored under its key and under all keys one bit away.  Two vectors meet if some
+key differs in at most one bit.  Keys get longer with the number of vectors, and
+longer keys agree less often, so tables from further rotations are added until
+trial pairs at the least cosine of a link meet as often as wanted.  Vectors that
+meet nobody with a close whole code drop out; the others are compared by the
+cosine of the original vectors in double precision.  Pairs that several tables
+find count only in the first.
 
 Within a table, links are counted and chained in the task that finds them, so no
 list of pairs is ever written.  Keys shared by many vectors are cut into blocks,
@@ -21,6 +23,7 @@ an empty table gives no rows.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -33,22 +36,83 @@ from loamspark.session import materialize
 
 #: Vectors the rotation is learned on, and rounds of learning.
 SAMPLE, ROUNDS = 20_000, 40
-#: Least cosine of a link, share of code bits in which linked vectors may differ, vectors compared as one block.
+#: Least cosine of a link, share of code bits in which linked vectors may always differ, vectors compared as one block.
 COSINE, APART, BLOCK = 0.9, 0.33, 4096
+#: Share of the pairs at the least cosine that must meet, pairs tried, and tables after which shorter keys are taken instead.
+RECALL, TRIALS, TABLES = 0.98, 4000, 32
 
 
-def learn_rotation(x: np.ndarray, rounds: int = ROUNDS) -> tuple[np.ndarray, np.ndarray]:
+def learn_rotation(x: np.ndarray, rounds: int = ROUNDS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """Mean and rotation whose signs are the binary code of unit vectors."""
     mean = x.mean(axis=0)
-    _, axes = np.linalg.eigh(np.cov((x - mean).T) if len(x) > 1 else np.eye(x.shape[1]))
+    _, axes = np.linalg.eigh(np.atleast_2d(np.cov((x - mean).T)) if len(x) > 1 else np.eye(x.shape[1]))
     v = (x - mean) @ axes
-    turn = np.linalg.qr(np.random.default_rng(5).normal(size=(x.shape[1],) * 2))[0]
+    turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(x.shape[1],) * 2))[0]
     for _ in range(rounds):  # codes for the rotation, then the rotation for the codes
         u, _, w = np.linalg.svd(v.T @ np.where(v @ turn > 0, 1.0, -1.0))
         turn = u @ w
     return mean, axes @ turn
 
 
+@dataclass
+class Codes:
+    """Keys and whole codes of unit vectors of one length."""
+
+    mean: np.ndarray
+    turn: np.ndarray  #: rotations side by side
+    columns: np.ndarray  #: columns of ``turn`` that make up the key of each table
+    whole: int  #: leading columns of ``turn`` that make up the whole code
+    apart: float = 0  #: bits in which the whole codes of linked vectors may differ
+
+    def keys(self, unit: np.ndarray) -> np.ndarray:
+        signs = (unit - self.mean) @ self.turn > 0
+        return signs[:, self.columns] @ (1 << np.arange(self.columns.shape[1])).astype(np.int64)
+
+    def words(self, unit: np.ndarray) -> np.ndarray:
+        """Whole codes as rows of 64-bit words."""
+        signs = np.packbits((unit - self.mean) @ self.turn[:, : self.whole] > 0, axis=1)
+        return np.pad(signs, ((0, 0), (0, -signs.shape[1] % 8))).view(np.uint64)
+
+
+def trial_pairs(x: np.ndarray, cosine: float) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Vectors of ``x`` with partners at ``cosine``: towards other vectors of ``x``, and in random directions."""
+    rng = np.random.default_rng(7)
+    x = x[:TRIALS]
+    pairs = []
+    for across in (x[rng.permutation(len(x))] * rng.choice([-1, 1], (len(x), 1)), rng.normal(size=x.shape)):
+        across = across - (across * x).sum(axis=1)[:, None] * x
+        length = np.linalg.norm(across, axis=1)
+        some = length > 1e-6  # nothing is left of a vector's own direction
+        pairs.append((x[some], cosine * x[some] + np.sqrt(max(0.0, 1 - cosine**2)) * across[some] / length[some, None]))
+    return [pair for pair in pairs if len(pair[0])]
+
+
+def learn_codes(x: np.ndarray, bits: int, cosine: float) -> Codes:
+    """Codes with keys of ``bits`` bits, or fewer, under which enough pairs at ``cosine`` meet."""
+    size, pairs, turns = x.shape[1], trial_pairs(x, cosine), []
+    for width in range(min(bits, size), 0, -1):  # keys of one bit always meet
+        each = size // width
+        missed, columns = [np.ones(len(own), bool) for own, _ in pairs], np.zeros((0, width), int)
+        while len(columns) < max(TABLES, each):
+            used = len(columns) // each
+            if used == len(turns):
+                mean, turn = learn_rotation(x, seed=5 + used)
+                turns.append(turn)
+            new = Codes(mean, turns[used], np.arange(each * width).reshape(each, width), size)
+            apart = [new.keys(own) ^ new.keys(other) for own, other in pairs]
+            for table in range(each):
+                missed = [m & (a[:, table] & (a[:, table] - 1) != 0) for m, a in zip(missed, apart)]
+                columns = np.vstack([columns, used * size + new.columns[table]])
+                if len(columns) >= each and all(m.mean() <= 1 - RECALL for m in missed):
+                    while len(turns) * size < 64:  # short codes tell too little
+                        turns.append(learn_rotation(x, seed=5 + len(turns))[1])
+                    codes = Codes(mean, np.hstack(turns), columns, size * -(-64 // size))
+                    differ = [np.bitwise_count(codes.words(own) ^ codes.words(other)).sum(axis=1, dtype=int) for own, other in pairs]
+                    codes.apart = max([APART * codes.whole, *(np.quantile(d, 0.999) for d in differ)])
+                    return codes
+    raise AssertionError("keys of one bit always meet")
+
+
 def _chain(linked: np.ndarray, low: np.ndarray) -> np.ndarray:
     """Smallest label reachable through ``linked`` (rows by columns); the rows are among the columns."""
     rows, cols = np.nonzero(linked)
@@ -62,6 +126,11 @@ def _chain(linked: np.ndarray, low: np.ndarray) -> np.ndarray:
         low = new
 
 
+def key_bits(count: int) -> int:
+    """Bits of a key for so many vectors: about sixteen share one."""
+    return int(np.clip(np.log2(max(count, 1)) - 4, 6, 16))
+
+
 def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Adds n_links and component to ``vectors`` (vec_id, embedding); see the module for odd vectors."""
     x = F.transform("embedding", lambda v: v.cast("double"))
@@ -76,10 +145,8 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = materialize(rows.filter("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
     count = distinct.count()
     sample = distinct.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("unit").toPandas()["unit"]
-    mean, turn = learn_rotation(np.stack(sample))
-    bits = int(np.clip(np.log2(count) - 4, 6, 16)) if count > 1 else 6
-    bits = min(bits, size)
-    tables = size // bits
+    codes = learn_codes(np.stack(sample), key_bits(count), cosine)
+    tables, bits = codes.columns.shape
     weights = (1 << np.arange(bits)).astype(np.int64)
 
     def blocks(pdf: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -91,22 +158,16 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             if len(ask) and len(answer):
                 yield ask, answer
 
-    def keys_of(unit: np.ndarray) -> np.ndarray:
-        signs = ((unit - mean) @ turn > 0)[:, : tables * bits]
-        return signs.reshape(len(unit), tables, bits) @ weights
-
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector under its key of every table (near = false) and the keys one bit away."""
         for batch in batches:
             if not len(batch):
                 continue
             unit = np.stack(batch.column("unit").to_numpy(zero_copy_only=False))
-            own = keys_of(unit)
+            own = codes.keys(unit)
             near = np.concatenate([own[:, :, None], own[:, :, None] ^ weights], axis=2)
             row, table, flip = (i.ravel() for i in np.indices(near.shape))
-            signs = np.packbits((unit - mean) @ turn > 0, axis=1)
-            signs = np.pad(signs, ((0, 0), (0, -signs.shape[1] % 8)))  # whole 64-bit words
-            code = pa.array([x.tobytes() for x in signs], pa.binary())
+            code = pa.array([x.tobytes() for x in codes.words(unit)], pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(table), pa.array(near.ravel()), pa.array(flip > 0), batch.column("rep").take(pa.array(row)), code.take(pa.array(row))],
                 names=["tab", "key", "near", "rep", "code"],
@@ -134,7 +195,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
             apart = np.zeros((len(ask), len(answer)), np.uint16)
             for word in code.T:
                 apart += np.bitwise_count(word[ask][:, None] ^ word[answer])
-            close = (apart <= APART * size) & (rep[ask][:, None] != rep[answer])
+            close = (apart <= codes.apart) & (rep[ask][:, None] != rep[answer])
             keep[ask], keep[answer] = close.any(axis=1), close.any(axis=0)
         return pdf[keep].drop(columns="code")
 
@@ -144,7 +205,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["tab", "key", "i", "j"], ignore_index=True)
         unit, rep, copies, table = np.stack(pdf["unit"]), pdf["rep"].to_numpy(), pdf["copies"].to_numpy(), pdf["tab"].to_numpy()
-        codes = keys_of(unit)
+        own = codes.keys(unit)
         nodes, links, lows = [], [], []
         for ask, all_ in blocks(pdf):
             linked = (unit[ask] @ unit[all_].T >= cosine) & (rep[ask][:, None] != rep[all_])
@@ -152,7 +213,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                 continue
             whole = linked.copy()
             for earlier in range(table[ask[0]]):  # met before: at most one bit apart in an earlier table
-                apart = codes[ask, earlier][:, None] ^ codes[all_, earlier]
+                apart = own[ask, earlier][:, None] ^ own[all_, earlier]
                 linked &= (apart & (apart - 1)) != 0
             low = _chain(whole, np.minimum(rep[all_], np.where(whole, rep[ask][:, None], np.iinfo(np.int64).max).min(axis=0)))
             top = np.where(whole, low, np.iinfo(np.int64).max).min(axis=1)

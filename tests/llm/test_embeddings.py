@@ -71,6 +71,12 @@ def test_codes_of_whole_words(spark, size):
     assert 0.985 * wanted <= found <= wanted
 
 
+def test_keys_of_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr("loamspark.llm.embeddings.key_bits", lambda count: 16)  # as for a million vectors
+    found, wanted = pairs_found(spark, 64)
+    assert 0.95 * wanted <= found <= wanted
+
+
 def test_no_usable_vector(spark):
     rows = link_vectors(spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")).collect()
     assert sorted(map(tuple, rows)) == [(1, 0, 1), (2, 0, 2)]
