@@ -15,15 +15,16 @@ Within a table, links are counted and chained in the task that finds them, so no
 list of pairs is ever written.  Keys shared by many vectors are cut into blocks,
 and each pair of blocks is one unit of work.  Equal vectors are compared once.
 
-Defined cases: null, zero and non-finite vectors and those of another length
-than most link with nothing; repeated ids count as separate vectors of one id;
-an empty table gives no rows.
+Defined cases: null, zero and non-finite vectors link with nothing; vectors of
+different lengths do not link with each other; repeated ids count as separate
+vectors of one id; an empty table gives no rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,8 @@ SAMPLE, ROUNDS = 20_000, 40
 COSINE, APART, BLOCK = 0.9, 0.33, 4096
 #: Share of the pairs at the least cosine that must meet, pairs tried, and tables after which shorter keys are taken instead.
 RECALL, TRIALS, TABLES = 0.98, 4000, 32
+#: Up to so many distinct vectors, too few to learn from, all are compared.
+FEW = 256
 
 
 def learn_rotation(x: np.ndarray, rounds: int = ROUNDS, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
@@ -137,15 +140,25 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     norm = F.sqrt(F.aggregate(x, F.lit(0.0), lambda a, v: a + v * v))
     usable = (norm > 0) & (norm < float("inf"))
     rows = vectors.select("vec_id", F.when(usable, F.transform(x, lambda v: v / norm)).alias("unit"))
-    lengths = rows.groupBy(F.size("unit").alias("size")).count().filter("size > 0").orderBy(F.desc("count"), "size").first()
-    if lengths is None:
+    sizes = sorted(r["size"] for r in rows.select(F.size("unit").alias("size")).filter("size > 0").distinct().collect())
+    if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component"))
-    size = lengths["size"]
-    rows = rows.withColumn("unit", F.when(F.size("unit") == size, F.col("unit")))
-    distinct = materialize(rows.filter("unit is not null").groupBy("unit").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
+    reps = reduce(DataFrame.union, (link_distinct(rows.filter(F.size("unit") == size), cosine) for size in sizes))
+    return rows.join(reps, "unit", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+
+
+def link_distinct(rows: DataFrame, cosine: float) -> DataFrame:
+    """Distinct vectors of ``rows`` (vec_id, unit), all of one length, with n_links and component."""
+    distinct = materialize(rows.groupBy("unit").agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies")))
     count = distinct.count()
-    sample = distinct.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("unit").toPandas()["unit"]
-    codes = learn_codes(np.stack(sample), key_bits(count), cosine)
+    if count == 1:
+        return distinct.select("unit", (F.col("copies") - 1).alias("n_links"), F.col("rep").alias("component"))
+    if count > FEW:
+        sample = distinct.orderBy(F.xxhash64("rep")).limit(SAMPLE).select("unit").toPandas()["unit"]
+        codes = learn_codes(np.stack(sample), key_bits(count), cosine)
+    else:  # one key of no bits, where all meet
+        size = distinct.select(F.size("unit")).first()[0]
+        codes = Codes(np.zeros(size), np.eye(size), np.zeros((1, 0), int), size, size)
     tables, bits = codes.columns.shape
     weights = (1 << np.arange(bits)).astype(np.int64)
 
@@ -229,8 +242,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     classes = components(found.select(F.col("rep").alias("a"), F.col("low").alias("b")))
     links = found.groupBy("rep").agg(F.sum("links").alias("links"))
     reps = distinct.join(links, "rep", "left").join(classes, F.col("rep") == F.col("node"), "left")
-    reps = reps.select("unit", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component"))
-    return rows.join(reps, "unit", "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+    return reps.select("unit", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("component", "rep").alias("component"))
 
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:

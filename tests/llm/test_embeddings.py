@@ -77,6 +77,12 @@ def test_keys_of_a_large_table(spark, monkeypatch):
     assert 0.95 * wanted <= found <= wanted
 
 
+def test_each_length_on_its_own(spark):
+    rows = [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [0.0, 2.0]), (4, [1.0, 0.1]), (5, [1.0, 0.0, 0.0]), (6, [3.0, 0.0, 0.0]), (7, [1.0, 0.1, 0.0]), (8, [5.0])]
+    got = {r.vec_id: (r.n_links, r.component) for r in link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert got == {1: (1, 1), 2: (1, 2), 3: (1, 2), 4: (1, 1), 5: (2, 5), 6: (2, 5), 7: (2, 5), 8: (0, 8)}
+
+
 def test_no_usable_vector(spark):
     rows = link_vectors(spark.createDataFrame([(1, None), (2, [0.0])], "vec_id long, embedding array<float>")).collect()
     assert sorted(map(tuple, rows)) == [(1, 0, 1), (2, 0, 2)]
