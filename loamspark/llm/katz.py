@@ -2,15 +2,17 @@
 
 The model gives every word a chance that depends on the word before it::
 
-    P(w | h) = unknown                              for a word never seen in training
-    P(w | h) = (1 - unknown) * K(s(w) | s(h)) * c(w) / c(s(w))   for a known one
+    P(w | h) = unknown                    for a word never seen in training
+    P(w | h) = (1 - unknown) * K(w | h)   for a known one
 
-``s`` hashes words to a fixed number of slots, so a context's table of
-followers has a known size; ``c`` are training counts.  ``K`` is Katz backoff
-over slots: a pair seen r times keeps its Good-Turing discounted share of the
-context, a pair never seen gets the slot's overall share times the context's
-backoff weight, and the weights are set so that the chances of all slots add up
-to exactly 1.  ``unknown`` is the Good-Turing chance of a new word.
+``K`` is Katz backoff: a pair seen r times keeps its Good-Turing discounted
+share of the context, a pair never seen gets the word's overall share times the
+context's backoff weight, and the weights are set so that the chances of all
+words add up to exactly 1.  ``unknown`` is the Good-Turing chance of a new word.
+
+Known words are numbered from 1, by hash range and then from frequent to rare.
+So the count of every word follows from a short list of steps, and a pair of
+numbers fits in 64 bits for up to 2**32 distinct words.
 
 Counting never moves a text.  Documents are read once into blocks of word
 numbers, kept in the shared folder.  Every block asks once for each of its
@@ -27,10 +29,12 @@ token is unknown and the scores are 0; an empty table gives no rows.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,17 +44,12 @@ from loamspark.llm.packed import expand, plain, squeeze, unplain
 from loamspark.llm.quality import remainder
 from loamspark.session import RoundFiles
 
-#: Bits of a slot, counts that get their own discount, tokens held in one block.
-SLOT_BITS, DISCOUNTED, BLOCK = 20, 5, 1_500_000
-SLOTS = 1 << SLOT_BITS
+#: Counts that get their own discount, tokens held in one block.
+DISCOUNTED, BLOCK = 5, 1_500_000
 #: The token that ends every text, and is the context of every first word.
 END = np.uint64(0x5EED_0F_7E87_0001)
 
 
-def slot_of(words: np.ndarray) -> np.ndarray:
-    return (words >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-
-
 def read_blocks(docs: DataFrame) -> DataFrame:
     """Blocks of whole documents (doc_id, text, train) as numbers of distinct words.
 
@@ -93,39 +92,89 @@ def read_blocks(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", "train").mapInArrow(read, f"block long, doc_ids array<{kind}>, train array<boolean>, sizes binary, words binary, tokens binary, seen binary")
 
 
-def pairs_of(sizes: np.ndarray, slots: np.ndarray) -> np.ndarray:
-    """Code of each token's slot and the slot before it; the end token comes before a first word."""
-    before = np.empty_like(slots)
-    before[1:] = slots[:-1]
-    before[np.cumsum(sizes) - sizes] = slot_of(np.array([END]))[0]
-    return (before.astype(np.uint64) << np.uint64(SLOT_BITS)) | slots.astype(np.uint64)
-
-
-def _ask(blocks: DataFrame, keys: Callable, parts: Callable, answer: Callable, buckets: int, extra: str) -> DataFrame:
-    """Counts sorted keys of all blocks in ``buckets`` ranges.
-
-    ``keys(row)`` gives a block's distinct keys and their training counts,
-    ``parts(keys)`` their buckets, ascending.  Each bucket returns a row per
-    block with the total of every key asked, in order, and one row (block null)
-    with what ``answer(keys, totals)`` makes of all its keys.
+@dataclass
+class Numbering:
+    """Numbers of the known words; 0 stands for every unknown one."""
+
+    start: np.ndarray  #: first number of each step of words with one count
+    count: np.ndarray  #: that count
+    before: np.ndarray  #: training tokens of all words before the step
+    offset: np.ndarray  #: known words in the buckets before each bucket
+    words: int  #: known words
+    tokens: int  #: training tokens
+
+    @classmethod
+    def of(cls, steps: list[tuple[int, np.ndarray, np.ndarray]], buckets: int) -> Numbering:
+        """From each bucket's counts, falling, and how many words have each."""
+        steps = sorted(steps, key=lambda step: step[0])
+        held = np.zeros(buckets, np.int64)
+        for bucket, _, many in steps:
+            held[bucket] = many.sum()
+        count = np.concatenate([[0], *(count for _, count, _ in steps)]).astype(np.int64)
+        many = np.concatenate([[1], *(many for _, _, many in steps)]).astype(np.int64)
+        end, told = np.cumsum(many), np.cumsum(many * count)
+        return cls(end - many, count, told - many * count, np.cumsum(held) - held, int(held.sum()), int(told[-1]))
+
+    @property
+    def bits(self) -> int:
+        return max(1, self.words.bit_length())
+
+    def counts(self, numbers: np.ndarray) -> np.ndarray:
+        return self.count[np.searchsorted(self.start, numbers, "right") - 1]
+
+    def part(self, context: np.ndarray, follower: np.ndarray) -> np.ndarray:
+        """Bucket of each pair: ranges of equal weight, so a frequent context is cut between its followers."""
+        step = np.searchsorted(self.start, context, "right") - 1
+        at = self.before[step] + (context - self.start[step] + follower / (self.words + 1)) * self.count[step]
+        return np.minimum(at * (len(self.offset) / max(self.tokens, 1)), len(self.offset) - 1).astype(np.int64)
+
+    def split(self, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Context and follower of each pair code."""
+        return (pairs >> np.uint64(self.bits)).astype(np.int64), (pairs & np.uint64((1 << self.bits) - 1)).astype(np.int64)
+
+    def of_block(self, answers: pa.Table) -> np.ndarray:
+        """Numbers of a block's words, from their places in the buckets."""
+        out = [np.zeros(0, np.int64)]
+        for bucket, places in sorted(zip(answers.column("bucket").to_pylist(), answers.column("places").to_pylist())):
+            place = unplain(places)
+            out.append(np.where(place > 0, place + self.offset[bucket], 0))
+        return np.concatenate(out)
+
+    def pairs(self, sizes: np.ndarray, numbers: np.ndarray, end: int) -> np.ndarray:
+        """Code of each token and the one before it; the end token comes before a first word."""
+        before = np.empty_like(numbers)
+        before[1:] = numbers[:-1]
+        before[np.cumsum(sizes) - sizes] = end
+        return (before.astype(np.uint64) << np.uint64(self.bits)) | numbers.astype(np.uint64)
+
+    def known(self, pairs: np.ndarray) -> np.ndarray:
+        context, follower = self.split(pairs)
+        return (context > 0) & (follower > 0)
+
+
+def count_words(table: pa.Table) -> pa.Table:
+    """Adds up one bucket of words.
+
+    A row per block has the place of each word asked, from frequent to rare and
+    from 1, or 0 if it is unknown; one row (block null) has the steps of the counts.
     """
-    columns = [c for c in ("sizes", "words", "tokens", "seen", "train") if c in blocks.columns]
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                own, seen = keys(row)
-                yield packed.ask(row["block"], own, seen, parts(own), buckets)
-
-    def total(table: pa.Table) -> pa.Table:
-        distinct, totals, back = packed.answer(table)
-        more = answer(distinct[totals > 0], totals[totals > 0])
-        bucket = table.column("bucket")[0].as_py()
-        out = {"bucket": [bucket] * (len(back) + 1), "block": [*table.column("block").to_pylist(), None], "counts": [*back, None]}
-        return pa.table(out | {name: pa.array([None] * len(back) + [value]) for name, value in more.items()})
-
-    asked = blocks.select("block", *columns).mapInArrow(split, packed.ASKED)
-    return asked.groupBy("bucket").applyInArrow(total, f"bucket long, block long, counts binary, {extra}")
+    own = [expand(k) for k in table.column("keys").to_pylist()]
+    distinct, totals, _ = packed.answer(table)
+    order = np.argsort(-totals, kind="stable")
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(1, len(order) + 1)
+    place[totals == 0] = 0
+    counts, many = np.unique(totals[totals > 0], return_counts=True)
+    rows = len(own)
+    return pa.table(
+        {
+            "bucket": pa.array([table.column("bucket")[0].as_py()] * (rows + 1), pa.int64()),
+            "block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
+            "places": pa.array([*(plain(place[np.searchsorted(distinct, k)]) for k in own), None], pa.binary()),
+            "steps": pa.array([None] * rows + [squeeze(counts[::-1])], pa.binary()),
+            "many": pa.array([None] * rows + [squeeze(many[::-1])], pa.binary()),
+        }
+    )
 
 
 def good_turing(times: np.ndarray) -> np.ndarray:
@@ -158,96 +207,116 @@ def score_texts(docs: DataFrame) -> DataFrame:
     buckets = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
     blocks = files.write(read_blocks(docs))
 
-    # Words: a bucket holds a range of slots, with all their words.
-    def word_answer(words: np.ndarray, totals: np.ndarray) -> dict:
-        slots, at = np.unique(slot_of(words), return_index=True)
-        sums = np.add.reduceat(totals, at) if len(at) else totals
-        return {"slots": squeeze(slots), "slot_counts": squeeze(np.cumsum(sums)), "words": len(words), "once": int((totals == 1).sum())}
-
-    words = files.write(
-        _ask(blocks, lambda row: (expand(row["words"]), unplain(row["seen"])), lambda keys: slot_of(keys) * buckets >> SLOT_BITS, word_answer, buckets, "slots binary, slot_counts binary, words long, once long")
-    )
-    slot_count = np.zeros(SLOTS, np.int64)  # a fixed number of slots, whatever the corpus
-    known_words = once = 0
-    for row in words.filter("block is null").select("slots", "slot_counts", "words", "once").collect():
-        slot_count[expand(row.slots).astype(np.int64)] = np.diff(expand(row.slot_counts), prepend=np.uint64(0))
-        known_words, once = known_words + row.words, once + row.once
-    n = int(slot_count.sum())
+    # Words: a bucket holds a range of hashes.
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = expand(row["words"])
+                yield packed.ask(row["block"], own, unplain(row["seen"]), (own >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32), buckets)
+
+    asked = blocks.select("block", "words", "seen").mapInArrow(ask_words, packed.ASKED)
+    words = files.write(asked.groupBy("bucket").applyInArrow(count_words, "bucket long, block long, places binary, steps binary, many binary"))
+    steps = [(row.bucket, expand(row.steps), expand(row.many)) for row in words.filter("block is null").select("bucket", "steps", "many").collect()]
+    once = sum(int(many[count == 1].sum()) for _, count, many in steps)
+    numbering = Numbering.of(steps, buckets)
+    n = numbering.tokens
     new = min(0.5, max(once, 1) / n) if n else 1.0
-    share = slot_count / max(n, 1)
-    begins = np.cumsum(slot_count) - slot_count
 
-    # Pairs: ranges of equal weight; a frequent context is cut between its followers.
-    def pair_keys(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        size, told = unplain(row["sizes"]), np.array(row["train"], bool)
-        codes = pairs_of(size, slot_of(expand(row["words"]))[unplain(row["tokens"])])
-        distinct, place = np.unique(codes, return_inverse=True)
-        return distinct, np.bincount(place[np.repeat(told, size)], minlength=len(distinct))
+    def pairs_in(row: dict, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Number of each token of a block, and its pair with the token before."""
+        own = numbering.of_block(answers)
+        numbers = own[unplain(row["tokens"])]
+        end = own[np.searchsorted(expand(row["words"]), END)]  # every text has one
+        return numbers, numbering.pairs(unplain(row["sizes"]), numbers, end)
 
-    def pair_parts(keys: np.ndarray) -> np.ndarray:
-        context, follower = (keys >> np.uint64(SLOT_BITS)).astype(np.int64), (keys & np.uint64(SLOTS - 1)).astype(np.int64)
-        return np.minimum((begins[context] + slot_count[context] * (follower / SLOTS)) * (buckets / max(n, 1)), buckets - 1).astype(np.int64)
+    def ask_pairs(key: tuple, own: pa.Table, answers: pa.Table) -> pa.Table:
+        row = own.to_pylist()[0]
+        distinct, place = np.unique(pairs_in(row, answers)[1], return_inverse=True)
+        told = np.repeat(np.array(row["train"], bool), unplain(row["sizes"]))
+        seen, known = np.bincount(place[told], minlength=len(distinct)), numbering.known(distinct)
+        distinct, seen = distinct[known], seen[known]
+        return pa.Table.from_batches([packed.ask(row["block"], distinct, seen, numbering.part(*numbering.split(distinct)), buckets)])
+
+    def count_pairs(table: pa.Table) -> pa.Table:
+        """Totals of the pairs each block asks for, and what its contexts' backoff weights are made of.
 
-    def pair_answer(pairs: np.ndarray, totals: np.ndarray) -> dict:
-        contexts, place = np.unique(pairs >> np.uint64(SLOT_BITS), return_inverse=True)
-        kinds = np.bincount(place * (DISCOUNTED + 1) + np.minimum(totals, DISCOUNTED + 1) - 1, minlength=(DISCOUNTED + 1) * len(contexts))
-        below = np.bincount(place, share[(pairs & np.uint64(SLOTS - 1)).astype(np.int64)], minlength=len(contexts))
+        The row with block null has this for contexts cut between buckets, and how many pairs occur how often.
+        """
+        distinct, totals, back = packed.answer(table)
+        asked = [np.unique(numbering.split(expand(k))[0]) for k in table.column("keys").to_pylist()]
+        context, follower = numbering.split(distinct[totals > 0])
+        totals = totals[totals > 0]
+        every = np.unique(np.concatenate([context, *asked]))
+        place = np.searchsorted(every, context)
+        kinds = np.bincount(place * (DISCOUNTED + 1) + np.minimum(totals, DISCOUNTED + 1) - 1, minlength=(DISCOUNTED + 1) * len(every)).reshape(-1, DISCOUNTED + 1)
+        below = np.bincount(place, numbering.counts(follower) / max(n, 1), minlength=len(every))
+        asked.append(every[numbering.part(every, np.zeros(len(every))) != numbering.part(every, np.full(len(every), numbering.words))])
+        at = [np.searchsorted(every, x) for x in asked]
         times = np.bincount(np.minimum(totals, DISCOUNTED + 2), minlength=DISCOUNTED + 3)[1 : DISCOUNTED + 2]
-        return {"contexts": squeeze(contexts), "kinds": plain(kinds), "below": below.tobytes(), "times": times.tolist()}
+        return pa.table(
+            {
+                "bucket": pa.array([table.column("bucket")[0].as_py()] * len(asked), pa.int64()),
+                "block": pa.array([*table.column("block").to_pylist(), None], pa.int64()),
+                "counts": pa.array([*back, None], pa.binary()),
+                "contexts": pa.array([squeeze(x) for x in asked], pa.binary()),
+                "kinds": pa.array([plain(kinds[x].ravel()) for x in at], pa.binary()),
+                "below": pa.array([below[x].tobytes() for x in at], pa.binary()),
+                "times": pa.array([None] * len(back) + [times.tolist()], pa.list_(pa.int64())),
+            }
+        )
 
-    pairs = files.write(_ask(blocks, pair_keys, pair_parts, pair_answer, buckets, "contexts binary, kinds binary, below binary, times array<long>"))
-    summed = pairs.filter("block is null").select(*(F.sum(F.col("times")[i]) for i in range(DISCOUNTED + 1))).first()
-    keep = good_turing(np.array([x or 0 for x in summed], float))
+    places = words.filter("block is not null").select("block", "bucket", "places")
+    asked = blocks.select("block", "train", "sizes", "words", "tokens").groupBy("block").cogroup(places.groupBy("block")).applyInArrow(ask_pairs, packed.ASKED)
+    pairs = files.write(asked.groupBy("bucket").applyInArrow(count_pairs, "bucket long, block long, counts binary, contexts binary, kinds binary, below binary, times array<long>"))
+    cut = pairs.filter("block is null").select("contexts", "kinds", "below", "times").collect()  # at most two contexts a bucket
+    keep = good_turing(np.sum([np.zeros(DISCOUNTED + 1), *(row.times for row in cut)], axis=0))
     # What a pair seen r times gives up; above the last discounted count it stays the same amount.
     given = np.arange(1, DISCOUNTED + 1) * (1 - keep)
     given = np.append(given, given[-1])
 
-    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                free = unplain(row["kinds"]).reshape(-1, DISCOUNTED + 1) @ given
-                yield pa.RecordBatch.from_arrays([pa.array([row["contexts"]]), pa.array([free.tobytes()]), pa.array([row["below"]])], names=["contexts", "free", "below"])
+    def weights(rows: list) -> tuple[np.ndarray, np.ndarray]:
+        """Contexts and their backoff weights, from (contexts, kinds, below) of all their parts."""
+        contexts = np.concatenate([np.zeros(0, np.int64), *(expand(x[0]).astype(np.int64) for x in rows)])
+        free = np.concatenate([np.zeros(0), *(unplain(x[1]).reshape(-1, DISCOUNTED + 1) @ given for x in rows)])
+        below = np.concatenate([np.zeros(0), *(np.frombuffer(x[2]) for x in rows)])
+        contexts, place = np.unique(contexts, return_inverse=True)
+        free, below = (np.bincount(place, x, minlength=len(contexts)) for x in (free, below))
+        return contexts, free / np.maximum(numbering.counts(contexts), 1) / np.maximum(1 - below, 1e-12)
 
-    free, below = np.zeros(SLOTS), np.zeros(SLOTS)
-    contexts = pairs.filter("block is null").select("contexts", "kinds", "below")
-    for row in contexts.mapInArrow(weigh, "contexts binary, free binary, below binary").toLocalIterator():
-        at = expand(row.contexts).astype(np.int64)
-        free[at] += np.frombuffer(row.free)
-        below[at] += np.frombuffer(row.below)
-    backoff = np.where(slot_count > 0, free / np.maximum(slot_count, 1) / np.maximum(1 - below, 1e-12), 1.0)
+    wide, wide_weight = weights([(row.contexts, row.kinds, row.below) for row in cut])
 
     def evaluate(key: tuple, own: pa.Table, answers: pa.Table) -> pa.Table:
-        out = []
         row = own.to_pylist()[0]
-        answers = answers.sort_by([("kind", "ascending"), ("bucket", "ascending")])
-        kind, counts = answers.column("kind").to_pylist(), answers.column("counts").to_pylist()
-        word_total, pair_total = (np.concatenate([unplain(c) for k, c in zip(kind, counts) if k == which]) for which in (0, 1))
-        size, tokens = unplain(row["sizes"]), unplain(row["tokens"])
-        slots = slot_of(expand(row["words"]))[tokens]
-        codes = pairs_of(size, slots)
-        seen = pair_total[np.unique(codes, return_inverse=True)[1]]
-        count = word_total[tokens]
-        context = (codes >> np.uint64(SLOT_BITS)).astype(np.int64)
-        of_context = np.maximum(slot_count[context], 1)
-        chance = np.where(seen > 0, (seen - given[np.clip(seen, 1, DISCOUNTED + 1) - 1]) / of_context, backoff[context] * share[slots])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            chance = np.where(count > 0, (1 - new) * chance * count / np.maximum(slot_count[slots], 1), new)
-            each = np.log10(chance)
+        of_words = answers.filter(pc.is_valid(answers.column("places")))
+        of_pairs = answers.filter(pc.is_valid(answers.column("counts"))).sort_by("bucket")
+        numbers, codes = pairs_in(row, of_words)
+        distinct, place = np.unique(codes, return_inverse=True)
+        context, follower = numbering.split(distinct)
+        seen, weight = np.zeros(len(distinct), np.int64), np.ones(len(distinct))
+        known = numbering.known(distinct)
+        seen[known] = np.concatenate([np.zeros(0, np.int64), *map(unplain, of_pairs.column("counts").to_pylist())])
+        contexts, found = weights(list(zip(*(of_pairs.column(c).to_pylist() for c in ("contexts", "kinds", "below")))))
+        found[np.isin(contexts, wide)] = wide_weight[np.isin(wide, contexts)]
+        weight[known] = found[np.searchsorted(contexts, context[known])]
+        count = numbering.counts(follower)
+        chance = np.where(seen > 0, (seen - given[np.clip(seen, 1, DISCOUNTED + 1) - 1]) / np.maximum(numbering.counts(context), 1), weight * count / max(n, 1))
+        with np.errstate(divide="ignore"):
+            each = np.log10(np.where(count > 0, (1 - new) * chance, new))[place]
+        size, count = unplain(row["sizes"]), count[place]
         first = np.cumsum(size) - size
-        ids = own.column("doc_ids").combine_chunks().flatten()
         return pa.table(
             {
-                "doc_id": ids,
+                "doc_id": own.column("doc_ids").combine_chunks().flatten(),
                 "train": row["train"],
                 "n_tokens": size,
                 "n_known": np.add.reduceat((count > 0).astype(np.int64), first),
                 "train_tokens": np.full(len(size), n),
-                "base_score": np.add.reduceat(np.log10((count + 1) / (n + known_words + 1)), first),
+                "base_score": np.add.reduceat(np.log10((count + 1) / (n + numbering.words + 1)), first),
                 "score": np.add.reduceat(each, first),
             }
         )
 
-    answers = words.select("block", "bucket", "counts", F.lit(0).alias("kind")).union(pairs.select("block", "bucket", "counts", F.lit(1))).filter("block is not null")
+    answers = places.unionByName(pairs.filter("block is not null").drop("times"), allowMissingColumns=True)
     kind = docs.schema["doc_id"].dataType.simpleString()
     scored = blocks.select("block", "doc_ids", "train", "sizes", "words", "tokens").groupBy("block").cogroup(answers.groupBy("block"))
     out = files.write(scored.applyInArrow(evaluate, f"doc_id {kind}, train boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"))

@@ -21,15 +21,13 @@ def made_up():
 
 
 def brute(texts, train):
-    """Scores by direct counting over slots, one word at a time."""
+    """Scores by direct counting, one word at a time."""
     rows = [[rawtext.words(np.frombuffer(w.encode(), np.uint8), np.array([0, len(w.encode())])).hash[0] for w in WORD.findall(t or "")] + [katz.END] for t in texts]
-    slot = lambda w: int(w) >> (64 - katz.SLOT_BITS)
-    word, pair, of_slot = Counter(), Counter(), Counter()
+    word, pair = Counter(), Counter()
     for row, told in zip(rows, train):
         if told:
             word.update(map(int, row))
-            of_slot.update(map(slot, row))
-            pair.update(zip(map(slot, [katz.END, *row]), map(slot, row)))
+            pair.update(zip(map(int, [katz.END, *row]), map(int, row)))
     n, v = sum(word.values()), len(word)
     times = Counter(min(c, 99) for c in pair.values())
     keep = katz.good_turing(np.array([times[r] for r in range(1, katz.DISCOUNTED + 2)], float))
@@ -40,15 +38,15 @@ def brute(texts, train):
 
     def chance(s, h):
         if h not in after:
-            return of_slot[s] / n
+            return word[s] / n
         if s in after[h]:
-            return (after[h][s] - lost(after[h][s])) / of_slot[h]
-        room = sum(map(lost, after[h].values())) / of_slot[h]
-        return room * of_slot[s] / n / (1 - sum(of_slot[x] / n for x in after[h]))
+            return (after[h][s] - lost(after[h][s])) / word[h]
+        room = sum(map(lost, after[h].values())) / word[h]
+        return room * word[s] / n / (1 - sum(word[x] / n for x in after[h]))
 
     for h in after:
-        if len(after[h]) < len(of_slot):
-            assert math.isclose(sum(chance(s, h) for s in of_slot), 1, rel_tol=1e-9)
+        if len(after[h]) < len(word):
+            assert math.isclose(sum(chance(s, h) for s in word), 1, rel_tol=1e-9)
     new = min(0.5, max(1, sum(c == 1 for c in word.values())) / n)
     out = []
     for row in rows:
@@ -56,7 +54,7 @@ def brute(texts, train):
         score = 0.0
         for h, w in zip([katz.END, *row], row):
             c = word[int(w)]
-            score += math.log10((1 - new) * chance(slot(w), slot(h)) * c / of_slot[slot(w)] if c else new)
+            score += math.log10((1 - new) * chance(int(w), int(h)) if c else new)
         out.append((len(row), sum(word[int(w)] > 0 for w in row), n, base, score))
     return out
 
@@ -72,6 +70,13 @@ def test_scores_match_direct_counting(spark, monkeypatch):
         assert (r.base_score, r.score) == (pytest.approx(want[3]), pytest.approx(want[4]))
 
 
+def test_every_word_has_its_own_pairs(spark):
+    texts = [f"w{i} v{i}" for i in range(3000)]  # so many that some hashes begin with the same 20 bits
+    docs = spark.createDataFrame([(i, t, True) for i, t in enumerate(texts)], "doc_id long, text string, train boolean")
+    scores = [r.score for r in katz.score_texts(docs).collect()]
+    assert max(scores) == pytest.approx(min(scores))
+
+
 def test_nothing_to_learn_from(spark):
     rows = katz.score_texts(spark.createDataFrame([(1, "a b", False), (None, None, False)], "doc_id long, text string, train boolean")).collect()
     assert sorted((r.n_tokens, r.n_known, r.score) for r in rows) == [(1, 0, 0.0), (3, 0, 0.0)]
