@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamspark.llm import tokens
+from loamspark.session import materialize
 
 #: Tokens in a sequence, the id that ends a document, and pieces packed together.
 SEQUENCE, END_ID, GROUP = 2048, 1, 16_384
@@ -77,8 +78,8 @@ def document_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE)
 
 def pack_documents(docs: DataFrame, definition: str, sequence: int = SEQUENCE, group: int | None = None) -> DataFrame:
     """Every piece of every document with its sequence and its offset there."""
-    pieces = document_pieces(docs, definition, sequence)
-    groups = docs.count() // (group or GROUP) + 1
+    pieces = materialize(document_pieces(docs, definition, sequence))
+    groups = pieces.count() // (group or GROUP) + 1
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values(["length", "doc_id", "start", "ids_crc32"], ascending=[False, True, True, True], ignore_index=True)

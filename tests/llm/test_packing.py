@@ -68,3 +68,15 @@ def test_every_id_lies_in_one_piece(spark):
             ends += length
         assert ends <= 64
     assert packing.pack_documents(docs.limit(0), tokens.definition()).count() == 0
+
+
+def test_pieces_of_few_long_texts_are_packed_in_many_groups(spark, monkeypatch):
+    fit = packing.first_fit
+
+    def bounded(sizes, room):
+        assert len(sizes) <= 200
+        return fit(sizes, room)
+
+    monkeypatch.setattr(packing, "first_fit", bounded)
+    docs = spark.createDataFrame([(i, "soil water " * 1000) for i in range(2)], "doc_id long, text string")
+    assert packing.pack_documents(docs, tokens.definition(), sequence=4, group=100).count() == 2 * 501
