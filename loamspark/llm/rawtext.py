@@ -60,6 +60,9 @@ def byte_codes(separators: bytes = b"", lower: bool = False) -> np.ndarray:
 #: Words between white space: anything but space, tab, line feed, vertical tab, form feed, carriage return.
 SPACED_WORDS = byte_codes(b"\x20\x09\x0a\x0b\x0c\x0d", lower=True)
 
+#: Terms of letters and all non-ASCII characters.
+LETTER_TERMS = byte_codes(bytes([*range(0x00, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
+
 #: Words of digits, letters and all non-ASCII characters.
 LETTER_WORDS = byte_codes(bytes([*range(0x00, 0x30), *range(0x3A, 0x41), *range(0x5B, 0x61), *range(0x7B, 0x80)]), lower=True)
 
@@ -93,6 +96,8 @@ class Words:
     doc: np.ndarray  #: index of its text in the run
     count: np.ndarray  #: number of words of each text
     stem: np.ndarray | None = None  #: 64-bit hash of the word's first bytes, where asked for
+    start: np.ndarray | None = None  #: where the word begins in the run of bytes
+    end: np.ndarray | None = None  #: where it ends, exclusive
 
 
 def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED_WORDS, stem: int = 0) -> Words:
@@ -100,7 +105,8 @@ def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED_WORDS
     n, texts = len(raw), len(offsets) - 1
     if not n:
         nothing = np.zeros(0, np.uint64)
-        return Words(nothing, np.zeros(0, np.int64), np.zeros(texts, np.int64), nothing if stem else None)
+        none = np.zeros(0, np.int64)
+        return Words(nothing, none, np.zeros(texts, np.int64), nothing if stem else None, none, none)
     up, down = _powers(n + 1)
     value = codes[raw]
     inside = value != 0
@@ -118,7 +124,16 @@ def words(raw: np.ndarray, offsets: np.ndarray, codes: np.ndarray = SPACED_WORDS
     short = None
     if stem:
         short = mix((sums[np.minimum(end, start + stem)] - sums[start]) * down[start] + np.uint64(1))
-    return Words(hashed, np.repeat(np.arange(texts), count), count, short)
+    return Words(hashed, np.repeat(np.arange(texts), count), count, short, start, end)
+
+
+def slices(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> pa.Array:
+    """The stretches of bytes from ``start`` to ``end`` (exclusive) as an Arrow column of texts, A-Z in lower case."""
+    size = end - start
+    offsets = np.concatenate([[0], np.cumsum(size)])
+    data = raw[np.arange(offsets[-1]) + np.repeat(start - offsets[:-1], size)]
+    data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
+    return pa.LargeStringArray.from_buffers(len(size), pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(data)).cast(pa.string())
 
 
 class RollingHash:
