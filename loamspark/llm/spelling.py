@@ -9,8 +9,10 @@ pairs.  Whichever word of a near pair has the rarer ones finds the other.
 
 A pivot that survives the edit also fixes its place: the edit lies behind it, and
 both words are equal up to its end, or before it, and they are equal from its
-start on.  These equal parts are the keys that words meet by; the join then
-verifies the distance itself.
+start on.  These equal parts are the keys that words meet by, together with the
+letter at the other end of the word.  An edit of that letter leaves all the
+others, so words also meet by what they are without their first or last letter.
+The join then verifies the distance itself.
 
 Defined cases: a null text has no words; repeated rows count each time; of equally
 frequent near words the first in code-point order leads; an empty table gives no
@@ -69,6 +71,14 @@ def rare_pairs(word: str, words_with: dict[str, int]) -> list[tuple[int, int]]:
     return sorted((i, cost) for cost, pair, i in ranked if (cost, pair) <= last)
 
 
+def odd_letters(word: str) -> int:
+    """One bit for each letter that ``word`` has an odd number of times; an edit changes two of them at most."""
+    bits = 0
+    for letter in word:
+        bits ^= 1 << ord(letter) % 63
+    return bits
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """(word, near, near_n) for every pair of near words in ``words`` (word, n), both ways."""
     place = F.explode(F.sequence(F.lit(1), F.char_length("word") - 1))
@@ -81,14 +91,17 @@ def near_words(words: DataFrame) -> DataFrame:
             for word, n in zip(batch["word"], batch["n"]):
                 rare = rare_pairs(word, words_with)
                 chosen = set(pivots(rare))
+                letters = odd_letters(word)
                 for i, _ in rare:
-                    rows += [(word, n, i in chosen, f"{word[: i + 2]}>"), (word, n, i in chosen, f"<{word[i:]}")]
-            yield pd.DataFrame(rows, columns=["word", "n", "pivot", "key"])
+                    rows += [(word, n, letters, i in chosen, f"{word[: i + 2]}>{word[-1]}"), (word, n, letters, i in chosen, f"{word[0]}<{word[i:]}")]
+                rows += [(word, n, letters, True, key) for key in (f"{word}|", f"{word[:-1]}|", f"|{word}", f"|{word[1:]}")]
+            yield pd.DataFrame(rows, columns=["word", "n", "letters", "pivot", "key"])
 
     files = RoundFiles(words.sparkSession)
-    listed = files.write(words.mapInPandas(keys, "word string, n long, pivot boolean, key string"))
-    asked = listed.filter("pivot").select("key", F.col("word").alias("one"), F.col("n").alias("one_n"))
-    one_edit = (F.abs(F.char_length("one") - F.char_length("word")) <= EDITS) & (F.levenshtein("one", "word", EDITS) == EDITS)
+    listed = files.write(words.mapInPandas(keys, "word string, n long, letters long, pivot boolean, key string"))
+    asked = listed.filter("pivot").select("key", F.col("word").alias("one"), F.col("n").alias("one_n"), F.col("letters").alias("one_letters"))
+    alike = F.bit_count(F.col("one_letters").bitwiseXOR(F.col("letters"))) <= 2 * EDITS
+    one_edit = alike & (F.abs(F.char_length("one") - F.char_length("word")) <= EDITS) & (F.levenshtein("one", "word", EDITS) == EDITS)
     found = files.write(asked.join(listed, "key").filter(one_edit).select("one", "one_n", "word", "n"))
     both = found.union(found.select("word", "n", "one", "one_n")).toDF("word", "n", "near", "near_n").select("word", "near", "near_n")
     out = files.write(both.distinct())
