@@ -1,13 +1,15 @@
 """Map projections as column expressions.
 
-Transverse Mercator (Snyder 1987, series to the sixth order) for the UTM
-zones on the GRS80 ellipsoid, and the affine frame of a grid (cell size and
-origin, rows growing southwards).
+Transverse Mercator for the UTM zones on the GRS80 ellipsoid, both ways, by
+Krueger's series in the third flattening (to about a ten-thousandth of a
+millimetre, also far from the zone's own meridian), and the affine frame of a
+grid (cell size and origin, rows growing southwards).
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,44 +22,85 @@ UTM_K0 = 0.9996
 UTM_FALSE_EASTING = 500000.0
 UTM_FALSE_NORTHING_SOUTH = 10000000.0
 
+_N = GRS80_F / (2 - GRS80_F)
+#: Length of a radian along the central meridian, scaled.
+_UNIT = UTM_K0 * GRS80_A / (1 + _N) * (1 + _N**2 / 4 + _N**4 / 64)
+#: Series from the sphere to the map, from the map to the sphere, and from conformal to geographic latitude.
+_TO_MAP = (
+    _N / 2 - 2 / 3 * _N**2 + 5 / 16 * _N**3 + 41 / 180 * _N**4,
+    13 / 48 * _N**2 - 3 / 5 * _N**3 + 557 / 1440 * _N**4,
+    61 / 240 * _N**3 - 103 / 140 * _N**4,
+    49561 / 161280 * _N**4,
+)
+_FROM_MAP = (
+    _N / 2 - 2 / 3 * _N**2 + 37 / 96 * _N**3 - 1 / 360 * _N**4,
+    1 / 48 * _N**2 + 1 / 15 * _N**3 - 437 / 1440 * _N**4,
+    17 / 480 * _N**3 - 37 / 840 * _N**4,
+    4397 / 161280 * _N**4,
+)
+_LATITUDE = (
+    2 * _N - 2 / 3 * _N**2 - 2 * _N**3 + 116 / 45 * _N**4 + 26 / 45 * _N**5,
+    7 / 3 * _N**2 - 8 / 5 * _N**3 - 227 / 45 * _N**4 + 2704 / 315 * _N**5,
+    56 / 15 * _N**3 - 136 / 35 * _N**4 - 1262 / 105 * _N**5,
+    4279 / 630 * _N**4 - 332 / 35 * _N**5,
+    4174 / 315 * _N**5,
+)
 
-def utm_central_meridian(zone: int) -> float:
-    return -183.0 + 6.0 * zone
 
+def utm_central_meridian(zone: int | Column) -> float | Column:
+    return zone * 6.0 - 183.0
 
-def lonlat_to_utm(lon: Column, lat: Column, zone: int, north: bool = True) -> Column:
+
+def _series(terms: Sequence[float], wave: Callable, growth: Callable, along: Column, across: Column) -> Column:
+    return sum((term * wave(2.0 * (k + 1) * along) * growth(2.0 * (k + 1) * across) for k, term in enumerate(terms)), F.lit(0.0))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value computed once, however often ``body`` uses it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def lonlat_to_utm(lon: Column, lat: Column, zone: int | Column, north: bool = True) -> Column:
     """``STRUCT<x, y>`` easting and northing (m) of longitude/latitude degrees in a UTM zone."""
-    a, f = GRS80_A, GRS80_F
-    e2 = f * (2 - f)
-    e4, e6 = e2 * e2, e2 * e2 * e2
-    ep2 = e2 / (1 - e2)
-    phi = F.radians(lat)
-    lam = F.radians(lon) - math.radians(utm_central_meridian(zone))
-    sin_phi, cos_phi, tan_phi = F.sin(phi), F.cos(phi), F.tan(phi)
-    n = F.lit(a) / F.sqrt(1 - e2 * sin_phi * sin_phi)
-    t = tan_phi * tan_phi
-    c = ep2 * cos_phi * cos_phi
-    aa = cos_phi * lam
-    m = a * (
-        (1 - e2 / 4 - 3 * e4 / 64 - 5 * e6 / 256) * phi
-        - (3 * e2 / 8 + 3 * e4 / 32 + 45 * e6 / 1024) * F.sin(2 * phi)
-        + (15 * e4 / 256 + 45 * e6 / 1024) * F.sin(4 * phi)
-        - (35 * e6 / 3072) * F.sin(6 * phi)
-    )
-    x = UTM_K0 * n * (
-        aa + (1 - t + c) * aa**3 / 6 + (5 - 18 * t + t * t + 72 * c - 58 * ep2) * aa**5 / 120
-    ) + UTM_FALSE_EASTING
-    y = UTM_K0 * (
-        m
-        + n * tan_phi * (
-            aa**2 / 2
-            + (5 - t + 9 * c + 4 * c * c) * aa**4 / 24
-            + (61 - 58 * t + t * t + 600 * c - 330 * ep2) * aa**6 / 720
+    squash = 2 * math.sqrt(_N) / (1 + _N)
+    false_northing = 0.0 if north else UTM_FALSE_NORTHING_SOUTH
+
+    def conformal(p: Column) -> Column:
+        return F.struct(F.sinh(F.atanh(p["sin"]) - squash * F.atanh(squash * p["sin"])).alias("tan"), p["lam"].alias("lam"))
+
+    def on_sphere(p: Column) -> Column:
+        return F.struct(F.atan2(p["tan"], F.cos(p["lam"])).alias("along"), F.atanh(F.sin(p["lam"]) / F.sqrt(1 + p["tan"] * p["tan"])).alias("across"))
+
+    def on_map(p: Column) -> Column:
+        along, across = p["along"], p["across"]
+        x = UTM_FALSE_EASTING + _UNIT * (across + _series(_TO_MAP, F.cos, F.sinh, along, across))
+        y = false_northing + _UNIT * (along + _series(_TO_MAP, F.sin, F.cosh, along, across))
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    start = F.struct(F.sin(F.radians(lat)).alias("sin"), F.radians(lon - utm_central_meridian(zone)).alias("lam"))
+    return let(let(let(start, conformal), on_sphere), on_map)
+
+
+def utm_to_lonlat(x: Column, y: Column, zone: int | Column, north: bool = True) -> Column:
+    """``STRUCT<x, y>`` longitude and latitude (degrees) of a point of a UTM zone."""
+    false_northing = 0.0 if north else UTM_FALSE_NORTHING_SOUTH
+
+    def on_sphere(p: Column) -> Column:
+        along, across = p["along"], p["across"]
+        return F.struct(
+            (along - _series(_FROM_MAP, F.sin, F.cosh, along, across)).alias("up"),
+            (across - _series(_FROM_MAP, F.cos, F.sinh, along, across)).alias("right"),
         )
-    )
-    if not north:
-        y = y + UTM_FALSE_NORTHING_SOUTH
-    return F.struct(x.alias("x"), y.alias("y"))
+
+    def conformal(p: Column) -> Column:
+        return F.struct(F.asin(F.sin(p["up"]) / F.cosh(p["right"])).alias("lat"), F.degrees(F.atan2(F.sinh(p["right"]), F.cos(p["up"]))).alias("lon"))
+
+    def geographic(p: Column) -> Column:
+        lat = p["lat"] + sum((term * F.sin(2.0 * (k + 1) * p["lat"]) for k, term in enumerate(_LATITUDE)), F.lit(0.0))
+        return F.struct((p["lon"] + utm_central_meridian(zone)).alias("x"), F.degrees(lat).alias("y"))
+
+    start = F.struct(((y - false_northing) / _UNIT).alias("along"), ((x - UTM_FALSE_EASTING) / _UNIT).alias("across"))
+    return let(let(let(start, on_sphere), conformal), geographic)
 
 
 def grid_to_map(x: Column, y: Column, x0: Column, y0: Column, cell: Column) -> Column:
