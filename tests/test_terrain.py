@@ -55,21 +55,35 @@ def brute_force_acc(values):
     return acc
 
 
-def test_accumulation_matches_brute_force(spark):
+@pytest.mark.parametrize("tile", [3, 4, 256])
+def test_accumulation_matches_brute_force(spark, tile):
     rng = random.Random(7)
     values = [[rng.randint(0, 30) + 0.5 * r for c in range(12)] for r in range(10)]
-    got = {(r.r, r.c): r.acc for r in terrain.accumulation(cells_df(spark, values)).collect()}
+    got = {(r.r, r.c): r.a for r in drainage.accumulate(terrain.directions(cells_df(spark, values)), tile).collect()}
     assert got == brute_force_acc(values)
-    assert sum(v for k, v in got.items() if brute_force_acc(values)[k] and True) >= len(got)
 
 
-def test_labels_first_outlet_downstream(spark):
+@pytest.mark.parametrize("tile", [2, 5, 256])
+def test_long_paths_through_many_tiles(spark, tile):
+    # One path winds through every row of the grid, which also has negative cells.
+    path = [(r, c if r % 2 else 8 - c) for r in range(-6, 7) for c in range(9)]
+    edges = spark.createDataFrame([(1, *a, *b) for a, b in zip(path, path[1:])] + [(1, *path[-1], None, None), (2, 0, 0, None, None)], "grid_id bigint, r int, c int, to_r int, to_c int")
+    got = {(r.grid_id, r.r, r.c): r.a for r in drainage.accumulate(edges, tile).collect()}
+    assert got == {(1, *cell): i + 1 for i, cell in enumerate(path)} | {(2, 0, 0): 1}
+    seeds = {path[20]: 5, path[21]: 6, path[70]: 7}
+    marked = spark.createDataFrame([(1, *cell, label) for cell, label in seeds.items()], "grid_id bigint, r int, c int, label bigint")
+    got = {(r.r, r.c): r.label for r in drainage.first_label_downstream(edges, marked, tile=tile).collect()}
+    assert got == {cell: 5 if i <= 20 else 6 if i == 21 else 7 for i, cell in enumerate(path[:71])}
+
+
+@pytest.mark.parametrize("tile", [2, 256])
+def test_labels_first_outlet_downstream(spark, tile):
     edges = spark.createDataFrame(
         [(1, 0, 0, 0, 1), (1, 0, 1, 0, 2), (1, 0, 2, 0, 3), (1, 0, 3, None, None), (1, 1, 0, 0, 0)],
         "grid_id bigint, r int, c int, to_r int, to_c int",
     )
     seeds = spark.createDataFrame([(1, 0, 1, 7), (1, 0, 3, 9)], "grid_id bigint, r int, c int, label bigint")
-    got = {(r.r, r.c): r.label for r in drainage.first_label_downstream(edges, seeds).collect()}
+    got = {(r.r, r.c): r.label for r in drainage.first_label_downstream(edges, seeds, tile=tile).collect()}
     assert got == {(0, 0): 7, (0, 1): 7, (0, 2): 9, (0, 3): 9, (1, 0): 7}
 
 
