@@ -139,7 +139,7 @@ def link_vectors(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     x = F.transform("embedding", lambda v: v.cast("double"))
     norm = F.sqrt(F.aggregate(x, F.lit(0.0), lambda a, v: a + v * v))
     usable = (norm > 0) & (norm < float("inf"))
-    rows = vectors.select("vec_id", F.when(usable, F.transform(x, lambda v: v / norm)).alias("unit"))
+    rows = vectors.select("vec_id", F.when(usable, F.zip_with(x, F.array_repeat(norm, F.size(x)), lambda v, n: v / n)).alias("unit"))
     sizes = sorted(r["size"] for r in rows.select(F.size("unit").alias("size")).filter("size > 0").distinct().collect())
     if not sizes:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loamspark.llm import rawtext
+from loamspark.session import RoundFiles
 
 #: Labelled rows used for fitting and calibration, at most.
 MAX_LABELLED = 60_000
@@ -129,8 +130,9 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", features: in
                 rows = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(found).ravel()), width).cast(pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([rows, batch.column("label"), batch.column("fold")], names=["x", "label", "fold"])
 
-    # At most MAX_LABELLED short rows: kept in memory for the three passes below.
-    rows = labelled_rows(docs, labels, label, most).mapInArrow(describe, "x array<double>, label double, fold long").coalesce(12).persist()
+    # At most MAX_LABELLED short rows.  They are written by as many tasks as the texts have, and then read by a few.
+    files = RoundFiles(docs.sparkSession)
+    rows = files.write(labelled_rows(docs, labels, label, most).mapInArrow(describe, "x array<double>, label double, fold long")).coalesce(12)
     try:
         spread = rows.select(*(f(F.col("x")[i]) for i in range(width) for f in (F.avg, F.stddev_pop)), F.avg("label"), F.count("*")).first()
         rng = np.random.default_rng(11)
@@ -163,7 +165,7 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", features: in
             model.steps, model.chance = isotonic(model.lift(np.stack(rest["x"])) @ model.weights, rest["label"].to_numpy())
         return model
     finally:
-        rows.unpersist()
+        files.release(0)
 
 
 def with_score(docs: DataFrame, model: Model, column: str = "score") -> DataFrame:

@@ -13,7 +13,7 @@ and about ``MAX_UNLABELLED`` rows, chosen by a hash of the id.  Every text is
 scored whole in one pass without a shuffle.
 
 Defined cases: a null text is an empty text; without confirmed examples every
-score is 0; repeated labels count once; an input column named like the score
+score is next to 0 (below 1e-17); repeated labels count once; an input column named like the score
 column is replaced.
 """
 
@@ -110,7 +110,7 @@ def fit(docs: DataFrame, confirmed: DataFrame, prior: float) -> Model:
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.binary()), batch.column("confirmed"), batch.column("sampled")], names=["slots", "confirmed", "sampled"])
 
     files = RoundFiles(spark)
-    rows = files.write(rows.mapInArrow(hashed, "slots binary, confirmed boolean, sampled boolean").coalesce(12))
+    rows = files.write(rows.mapInArrow(hashed, "slots binary, confirmed boolean, sampled boolean")).coalesce(12)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((2, (1 << WORD_BITS) + 1), np.int32)  # the last slot counts rows
