@@ -56,3 +56,13 @@ def test_kept_text_and_empty_tables(spark):
     got = {r.doc_id: r.repeats.kept for r in repeats.remove_repeats(docs, as_text=True).collect()}
     assert got == {1: ".", 2: ",", 3: None}
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
+
+
+def test_only_passages_of_full_length_go(spark):
+    rng = random.Random(9)
+    own = lambda: "".join(rng.choice("abcdefghij ") for _ in range(300))
+    short, full = ("".join(rng.choice("klmnopqrst ") for _ in range(n)) for n in (repeats.LENGTH - 1, repeats.LENGTH))
+    texts = [f"{own()}[{short}]{own()}", f"{own()}({short}){own()}", f"{own()}[{full}]{own()}", f"{own()}({full}){own()}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.repeats.kept for r in repeats.remove_repeats(docs, as_text=True).collect()}
+    assert got == {0: texts[0], 1: texts[1], 2: texts[2].replace(full, ""), 3: texts[3].replace(full, "")}
