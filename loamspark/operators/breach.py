@@ -1,6 +1,15 @@
 """Breaching depressions so that every cell drains to the edge of its grid.
 
-Works in rounds on the basin graph of the current surface:
+Most depressions are small, so they are drained inside square tiles, one task
+each.  From every pit a search spreads to the neighbour that costs least to
+lower, until it meets a cell below the pit or an edge cell of the grid; the way
+there is cut so that each step falls by ``epsilon``.  A tile also sees the cells
+around it.  A search that would have to cut one of them gives up, so what a tile
+cuts is the cheapest way over the whole grid.  Three passes shift the tiles by a
+third of their side: every cell is well inside a tile in one of them.
+
+Depressions too wide for that are routed in rounds on the basin graph of the
+surface:
 
 1. D8 directions; cells without a lower neighbour are roots.  Roots on the
    grid edge (fewer than eight neighbours present) drain out; the others
@@ -18,17 +27,20 @@ Works in rounds on the basin graph of the current surface:
    accumulation).
 5. The surface is lowered along the new drainage so that every step falls
    by at least ``epsilon``: ``v'(y) = min over x upstream of y of
-   v(x) - epsilon * d(x, y)`` (a min-plus pointer-jumping reduction).  Cells
-   are only ever lowered.
+   v(x) - epsilon * d(x, y)`` (a min-plus pointer-jumping reduction).
 
 After a round every cell except edge roots and the pits left by pairs has a
 strictly lower neighbour, so the number of pits at least halves per round.
+Cells are only ever lowered, in tiles and in rounds.
 """
 
 from __future__ import annotations
 
+import heapq
 import logging
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +54,92 @@ _log = logging.getLogger(__name__)
 EPSILON = 1e-5
 MAX_ROUNDS = 64
 OUTSIDE = -(1 << 63)
+#: Cells on a side of the tiles in which small depressions are drained.
+TILE = 512
+
+
+class TileSurface:
+    """Elevations of one tile and the ring of cells around it; ``own`` marks the cells that may be lowered."""
+
+    def __init__(self, v: np.ndarray, own: np.ndarray, epsilon: float):
+        v, own = np.pad(v, 1, constant_values=np.nan), np.pad(own, 1)
+        around = np.stack([np.roll(v, (-dr, -dc), (0, 1)) for _, dr, dc in D8])
+        full = ~np.isnan(around).any(axis=0)
+        pits = np.flatnonzero(own & full & ~(np.fmin.reduce(around) < v))
+        self.epsilon, self.width = epsilon, v.shape[1]
+        self.steps = [dr * self.width + dc for _, dr, dc in D8]
+        self.v, self.own, self.edge = v.ravel().tolist(), own.ravel().tolist(), (own & ~full).ravel().tolist()
+        #: Cells without a lower neighbour, and those among them whose way out leaves the tile.
+        self.pits, self.left = pits[np.argsort(v.ravel()[pits], kind="stable")].tolist(), set()
+
+    def way_out(self, pit: int) -> tuple[list[int], dict[int, int]]:
+        """Cheapest way from a pit to a lower cell or the grid's edge (empty if it leaves the tile), and all cells seen."""
+        level, before = self.v[pit], {}
+        queue = [(0.0, 0, pit, pit)]
+        while queue:
+            cost, length, at, last = heapq.heappop(queue)
+            if at in before:
+                continue
+            before[at] = last
+            floor = level - self.epsilon * length
+            if self.v[at] < floor or self.edge[at]:
+                way = [at]
+                while way[-1] != pit:
+                    way.append(before[way[-1]])
+                return way[::-1], before
+            if not self.own[at]:
+                break
+            for step in self.steps:
+                if at + step not in before:
+                    heapq.heappush(queue, (cost + max(0.0, self.v[at + step] - floor + self.epsilon), length + 1, at + step, at))
+        return [], before
+
+    def drain(self) -> None:
+        """Cuts a way out of every pit that has one inside the tile."""
+        todo, waiting = list(self.pits), set(self.pits)
+        near = [i * self.width + j for i in range(-2, 3) for j in range(-2, 3)]
+        while todo:
+            pit = todo.pop()
+            if pit not in waiting:
+                continue
+            waiting.discard(pit)
+            if any(self.v[pit + step] < self.v[pit] for step in self.steps):
+                continue
+            way, seen = self.way_out(pit)
+            if not way:
+                # The rest of a flat would search the same cells again, in vain.
+                flat = {at for at in seen if at in waiting and self.v[at] == self.v[pit]}
+                waiting -= flat
+                self.left |= flat | {pit}
+            for length, at in enumerate(way):
+                self.v[at] = min(self.v[at], self.v[pit] - self.epsilon * length)
+                # Flats are drained outwards from the cut, where the next way is short.
+                todo += [at + d for d in near if at + d in waiting]
+
+
+def drain_tiles(surface: DataFrame, tile: int, shift: int, epsilon: float) -> DataFrame:
+    """The surface with small depressions drained; ``open`` marks pits whose way out leaves their tile."""
+
+    def place(name: str, d: int) -> Column:
+        return F.floor((F.col(name) + (shift + d)) / tile)
+
+    def drain(key: tuple, table: pa.Table) -> pa.Table:
+        r, c = (table.column(name).to_numpy().astype(np.int64) for name in ("r", "c"))
+        own = ((r + shift) // tile == key[1].as_py()) & ((c + shift) // tile == key[2].as_py())
+        shape = np.ptp(r) + 1, np.ptp(c) + 1
+        at = (r - r.min()) * shape[1] + c - c.min()
+        v, mine = np.full(shape, np.nan), np.zeros(shape, bool)
+        v.flat[at], mine.flat[at] = table.column("v").to_numpy(), own
+        cut = TileSurface(v, mine, epsilon)
+        cut.drain()
+        padded = ((r - r.min() + 1) * cut.width + c - c.min() + 1)[own]
+        out = table.select(KEY).filter(pa.array(own)).append_column("v", pa.array(np.array(cut.v)[padded]))
+        return out.append_column("open", pa.array(np.isin(padded, list(cut.left))))
+
+    tiles = F.array_distinct(F.array(*[F.struct(place("r", i).alias("tr"), place("c", j).alias("tc")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
+    dealt = surface.select(*KEY, F.col("v").cast("double").alias("v"), F.inline(tiles))
+    kind = ", ".join(f"{name} {surface.schema[name].dataType.simpleString()}" for name in KEY)
+    return dealt.groupBy("grid_id", "tr", "tc").applyInArrow(drain, f"{kind}, v double, open boolean")
 
 
 def cell_id(r: Column, c: Column) -> Column:
@@ -102,10 +200,16 @@ def _exits(lab: DataFrame) -> DataFrame:
     return best.select("grid_id", "label", "e.target", "e.ar", "e.ac", "e.br", "e.bc")
 
 
-def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def breach(cells: DataFrame, epsilon: float = EPSILON, max_rounds: int = MAX_ROUNDS, tile: int = TILE) -> DataFrame:
     """Breached surface ``(grid_id, r, c, v)`` on which every cell drains to its grid edge."""
     keep = RoundFiles(cells.sparkSession)
-    cur = keep.write(cells.select(*KEY, F.col("v").cast("double").alias("v")))
+    cur = cells
+    for third in range(3):
+        cur, n_open = keep.write_counting(drain_tiles(cur, tile, third * tile // 3, epsilon), F.col("open"))
+        cur = cur.drop("open")
+        keep.release(keep=1)
+        if n_open == 0:
+            return cur
     for _ in range(max_rounds):
         # Everything a round writes is deleted once the next surface exists.
         work = RoundFiles(cells.sparkSession)

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loamspark.operators import drainage, grid
+from loamspark.operators.breach import breach
 from loamspark.operators.dissolve import dissolve
 from loamspark.operators.geometry import inside_cells, overlap_area_of, polygon_area
 from loamspark.plans import spatial, terrain
@@ -168,26 +169,44 @@ def test_dissolve_hole_and_corner_touch(spark):
     assert sorted(got[8].rings[0][:4], key=lambda p: (p.y, p.x)) == [(5.0, 5.0), (6.0, 5.0), (5.0, 6.0), (6.0, 6.0)]
 
 
-def test_breach_drains_every_cell(spark):
-    values = [
-        [9, 9, 9, 9, 9, 9],
-        [9, 5, 6, 7, 8, 9],
-        [9, 6, 2, 7, 1, 9],
-        [9, 7, 7, 7, 7, 9],
-        [9, 8, 3, 3, 8, 9],
-        [9, 9, 9, 9, 9, 4],
-    ]
-    from loamspark.operators.breach import breach
-
-    orig = cells_df(spark, values)
-    out = breach(orig)
-    joined = {(r.r, r.c): r.v for r in out.collect()}
-    assert all(joined[(r, c)] <= values[r][c] + 1e-12 for r in range(6) for c in range(6))
-    nb = grid.d8_neighbours(out)
+def undrained(surface):
+    nb = grid.d8_neighbours(surface)
     present = sum(F.when(grid.z(dr, dc).isNotNull(), 1).otherwise(0) for _, dr, dc in grid.D8)
-    tg = grid.d8_target(nb)
-    info = nb.select("grid_id", "r", "c", (present < 8).alias("edge")).join(tg, ["grid_id", "r", "c"])
-    assert info.where("to_r IS NULL AND NOT edge").count() == 0
+    info = nb.select("grid_id", "r", "c", (present < 8).alias("edge")).join(grid.d8_target(nb), ["grid_id", "r", "c"])
+    return info.where("to_r IS NULL AND NOT edge").count()
+
+
+@pytest.mark.parametrize("tile", [512, 9])
+def test_breach_drains_every_cell(spark, tile):
+    rng = random.Random(4)
+    rough = [[rng.randrange(40) if (i * j) % 17 else None for j in range(24)] for i in range(20)]
+    lake = [[5.0 if 2 < i < 12 and 2 < j < 15 else 9.0 + i for j in range(18)] for i in range(15)]
+    for values in (rough, lake):
+        out = breach(cells_df(spark, values), tile=tile)
+        lowered = {(x.r, x.c): x.v for x in out.collect()}
+        present = {(i, j): v for i, row in enumerate(values) for j, v in enumerate(row) if v is not None}
+        assert lowered.keys() == present.keys()
+        assert all(lowered[at] <= v for at, v in present.items())
+        assert undrained(out) == 0
+
+
+@pytest.mark.parametrize("corner", [0, 10])
+def test_breach_cuts_the_cheapest_way(spark, corner):
+    """As much is cut away as on the cheapest of all ways to the edge, also where tiles meet."""
+    rng = random.Random(8)
+    # Falls towards the middle, so that there is no other pit.
+    values = [[10.0 * max(abs(i - 5), abs(j - 5)) + rng.random() * 9 for j in range(11)] for i in range(11)]
+    cost = {(5, 5): 0.0}
+    for _ in range(121):  # relaxing every step as often as there are cells
+        for (i, j), so_far in list(cost.items()):
+            for _, dr, dc in grid.D8:
+                to = (i + dr, j + dc)
+                if 0 <= to[0] < 11 and 0 <= to[1] < 11:
+                    cost[to] = min(cost.get(to, math.inf), so_far + values[to[0]][to[1]] - values[5][5])
+    least = min(v for (i, j), v in cost.items() if i in (0, 10) or j in (0, 10))
+    surface = cells_df(spark, values).withColumns({"r": F.col("r") + corner, "c": F.col("c") + corner})
+    cut = sum(values[x.r - corner][x.c - corner] - x.v for x in breach(surface, tile=16).collect())
+    assert cut == pytest.approx(least, abs=0.01)
 
 
 def test_quantile_classes(spark):
