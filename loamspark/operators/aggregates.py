@@ -7,8 +7,6 @@ the native aggregates so the rule is explicit and stays JVM-side.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,11 +35,6 @@ def sum_skip_nulls(col: Column) -> Column:
     return F.coalesce(F.sum(col), F.lit(0.0))
 
 
-def exact_quantiles(col: Column, probs: Sequence[float]) -> Column:
-    """Exact quantiles by linear interpolation at position 1 + p(n - 1), nulls ignored."""
-    return F.percentile(col, [float(p) for p in probs])
-
-
 def ols_line(y: Column, x: Column) -> tuple[Column, Column]:
     """Least-squares slope and intercept of ``y = a + b x``; null without two distinct x."""
     pair_ok = y.isNotNull() & x.isNotNull()

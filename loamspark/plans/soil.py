@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from loamspark.functions.codes import site_plot, site_subplot
 from loamspark.functions.timeparse import parse_timestamp, shift_hours
-from loamspark.operators.aggregates import exact_quantiles, strict_avg
+from loamspark.operators.aggregates import strict_avg
 from loamspark.operators.joins import lookup
+from loamspark.operators.quantiles import group_quantiles
 from loamspark.plans.rain import DRY_DAYS_SQL, dry_spells, find_dry_days, rain_rows
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
@@ -60,15 +61,18 @@ def usable_profile(spark: SparkSession, folder: str) -> DataFrame:
     are kept (overlapping downloads count as often as given).
     """
     raw = read_table(spark, folder, "soil_profile")
-    parsed = raw.withColumn("_logged", parse_timestamp(F.col("logged_at")))
-    kept = parsed.where(F.col("_logged").isNotNull() & ~_any_depth_null())
+    return complete_rows(raw, parse_timestamp(F.col("logged_at")), "download", "station")
+
+
+def complete_rows(profile: DataFrame, logged: Column, *keep: str) -> DataFrame:
+    """Rows of a wide profile with a time and all depths, on the analysis clock, with plot and subplot."""
+    kept = profile.withColumn("_logged", logged).where(F.col("_logged").isNotNull() & ~_any_depth_null())
     return kept.select(
         shift_hours(F.col("_logged"), CLOCK_OFFSET_HOURS).alias("ts"),
         site_plot(F.col("site")).alias("plot"),
         site_subplot(F.col("site")).alias("subplot"),
         *VWC_COLUMNS,
-        "download",
-        "station",
+        *keep,
     )
 
 
@@ -169,16 +173,8 @@ def dry_day_et(et: DataFrame, plot_station: DataFrame, dry: DataFrame, limit: fl
 
 def dry_day_band(et: DataFrame, plot_station: DataFrame, dry: DataFrame, limit: float = 0.5) -> DataFrame:
     """Daily quantile band of plot ET over dry days, keeping days with 0 < median < 1.9."""
-    band = dry_day_et(et, plot_station, dry, limit).groupBy("day").agg(
-        exact_quantiles(F.col("et"), BAND_PROBS).alias("_q"), F.count(F.lit(1)).alias("n_plots")
-    )
-    band = band.select(
-        "day",
-        F.col("_q")[0].alias("et_p025"),
-        F.col("_q")[1].alias("et_p50"),
-        F.col("_q")[2].alias("et_p975"),
-        "n_plots",
-    )
+    band = _band(dry_day_et(et, plot_station, dry, limit), ["day"], "et", "et")
+    band = band.select("day", "et_p025", "et_p50", "et_p975", F.col("n").alias("n_plots"))
     return band.where((F.col("et_p50") > 0) & (F.col("et_p50") < 1.9))
 
 
@@ -265,16 +261,16 @@ def single_day_et(spark: SparkSession, folder: str, day: str = "2019-01-01", nig
     return out.select("plot", (-F.col("_et")).alias("et"))
 
 
-def _band(df: DataFrame, keys: list[Column], value: str, prefix: str, extra: list[Column] | None = None) -> DataFrame:
-    grouped = df.groupBy(*keys).agg(exact_quantiles(F.col(value), BAND_PROBS).alias("_q"), *(extra or []))
+def _band(df: DataFrame, keys: list[str], value: str, prefix: str, latest: str | None = None) -> DataFrame:
+    found = group_quantiles(df, keys, value, BAND_PROBS, latest)
     names = [f"{prefix}_p025", f"{prefix}_p50", f"{prefix}_p975"]
-    return grouped.select(*[k for k in grouped.columns if k != "_q"], *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
+    return found.select("*", *[F.col("q")[i].alias(n) for i, n in enumerate(names)]).drop("q")
 
 
 def vwc_daily_depth_band(spark: SparkSession, folder: str) -> DataFrame:
     """Daily exact 2.5/50/97.5 % water content per depth across sites, with the latest time."""
-    long = to_long(usable_profile(spark, folder), ("ts",))
-    band = _band(long, [F.to_date("ts").alias("day"), F.col("depth")], "vwc", "vwc", [F.max("ts").alias("last_ts")])
+    long = to_long(usable_profile(spark, folder), ("ts",)).select(F.to_date("ts").alias("day"), "depth", "vwc", F.col("ts").alias("last_ts"))
+    band = _band(long, ["day", "depth"], "vwc", "vwc", "last_ts")
     return band.select("day", "depth", "vwc_p025", "vwc_p50", "vwc_p975", "last_ts")
 
 
@@ -297,8 +293,8 @@ def vwc_band_approx(spark: SparkSession, folder: str, accuracy: int = 10000) ->
 
 def storage_daily_band(spark: SparkSession, folder: str) -> DataFrame:
     """Daily exact band of storage across plots, subplots and times."""
-    storage = storage_series(usable_profile(spark, folder))
-    return _band(storage, [F.to_date("ts").alias("day")], "storage", "storage")
+    storage = storage_series(usable_profile(spark, folder)).select(F.to_date("ts").alias("day"), "storage")
+    return _band(storage, ["day"], "storage", "storage").drop("n")
 
 
 def histogram(values: DataFrame, col: str, width: float) -> DataFrame:

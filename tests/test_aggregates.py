@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from loamspark.operators.aggregates import exact_quantiles, ols_line, strict_sum, sum_skip_nulls
+from loamspark.operators.aggregates import ols_line, strict_sum, sum_skip_nulls
 
 
 def test_null_rules(spark):
@@ -11,12 +11,6 @@ def test_null_rules(spark):
     assert rows[2].s is None and rows[2].k == 0.0
 
 
-def test_exact_quantiles(spark):
-    df = spark.createDataFrame([(float(v),) for v in (1, 2, 3, 4, 10)], "x double")
-    q = df.agg(exact_quantiles(F.col("x"), [0.025, 0.5, 0.975]).alias("q")).first().q
-    assert q == pytest.approx([1.1, 3.0, 9.4])
-
-
 def test_ols_line(spark):
     df = spark.createDataFrame([(1.0, 2.0), (2.0, 3.0), (3.0, 5.0), (4.0, 6.0)], "x double, y double")
     slope, intercept = ols_line(F.col("y"), F.col("x"))
