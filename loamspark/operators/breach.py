@@ -120,9 +120,6 @@ class TileSurface:
 def drain_tiles(surface: DataFrame, tile: int, shift: int, epsilon: float) -> DataFrame:
     """The surface with small depressions drained; ``open`` marks pits whose way out leaves their tile."""
 
-    def place(name: str, d: int) -> Column:
-        return F.floor((F.col(name) + (shift + d)) / tile)
-
     def drain(key: tuple, table: pa.Table) -> pa.Table:
         r, c = (table.column(name).to_numpy().astype(np.int64) for name in ("r", "c"))
         own = ((r + shift) // tile == key[1].as_py()) & ((c + shift) // tile == key[2].as_py())
@@ -136,9 +133,8 @@ def drain_tiles(surface: DataFrame, tile: int, shift: int, epsilon: float) -> Da
         out = table.select(KEY).filter(pa.array(own)).append_column("v", pa.array(np.array(cut.v)[padded]))
         return out.append_column("open", pa.array(np.isin(padded, list(cut.left))))
 
-    tiles = F.array_distinct(F.array(*[F.struct(place("r", i).alias("tr"), place("c", j).alias("tc")) for i in (-1, 0, 1) for j in (-1, 0, 1)]))
-    dealt = surface.select(*KEY, F.col("v").cast("double").alias("v"), F.inline(tiles))
     kind = ", ".join(f"{name} {surface.schema[name].dataType.simpleString()}" for name in KEY)
+    dealt = grid.bordered_tiles(surface, tile, 1, shift)
     return dealt.groupBy("grid_id", "tr", "tc").applyInArrow(drain, f"{kind}, v double, open boolean")
 
 

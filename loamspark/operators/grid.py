@@ -16,6 +16,8 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,40 +117,45 @@ def d8_target(nb: DataFrame) -> DataFrame:
     )
 
 
-def gaussian_smooth(cells: DataFrame, sigma: float = 3.0, radius: int | None = None) -> DataFrame:
-    """Gaussian blur renormalised over the cells present, in two separable passes.
+def bordered_tiles(cells: DataFrame, tile: int, border: int, shift: int = 0) -> DataFrame:
+    """Cells with the tile ``(tr, tc)`` they lie in, and once more for every tile they lie within ``border`` cells of."""
+
+    def place(name: str, d: int) -> Column:
+        return F.floor((F.col(name) + (shift + d)) / tile)
+
+    around = (-border, 0, border)
+    tiles = F.array_distinct(F.array(*[F.struct(place("r", i).alias("tr"), place("c", j).alias("tc")) for i in around for j in around]))
+    return cells.select(*KEY, F.col("v").cast("double").alias("v"), F.inline(tiles))
+
+
+def gaussian_smooth(cells: DataFrame, sigma: float = 3.0, radius: int | None = None, tile: int = TILE) -> DataFrame:
+    """Gaussian blur renormalised over the cells present.
 
     Weight ``exp(-(dr^2 + dc^2) / (2 sigma^2))`` over ``|dr|, |dc| <= radius``
-    (default ``3 sigma``) factorises into a row pass and a column pass; each
-    pass carries the weighted value sum and the weight sum of the cells
-    present, so the result is ``sum(w v) / sum(w)`` over valid window cells.
+    (default ``3 sigma``), so the result is ``sum(w v) / sum(w)`` over valid
+    window cells.  Each tile is blurred in one task, rows first and then
+    columns, with a border of ``radius`` cells around it; ``tile`` must not be
+    smaller than that.
     """
     radius = int(round(3 * sigma)) if radius is None else radius
-    offsets = list(range(-radius, radius + 1))
-    weights = F.array(
-        *[F.struct(F.lit(k).alias("k"), F.lit(math.exp(-(k * k) / (2.0 * sigma * sigma))).alias("w")) for k in offsets]
-    )
-    src = tile_partition(cells.select("grid_id", "r", "c", "v"))
-    row_pass = (
-        src.select("grid_id", "r", "c", "v", F.explode(weights).alias("_o"))
-        .groupBy("grid_id", "r", (F.col("c") - F.col("_o.k")).alias("c"))
-        .agg(
-            F.sum(F.col("_o.w") * F.col("v")).alias("_sv"),
-            F.sum(F.col("_o.w")).alias("_sw"),
-            F.count_if(F.col("_o.k") == 0).alias("_own"),
-        )
-    )
-    col_pass = (
-        tile_partition(row_pass)
-        .select("grid_id", "r", "c", "_sv", "_sw", "_own", F.explode(weights).alias("_o"))
-        .groupBy("grid_id", (F.col("r") - F.col("_o.k")).alias("r"), "c")
-        .agg(
-            F.sum(F.col("_o.w") * F.col("_sv")).alias("_sv"),
-            F.sum(F.col("_o.w") * F.col("_sw")).alias("_sw"),
-            F.max(F.when(F.col("_o.k") == 0, F.col("_own"))).alias("_own"),
-        )
-    )
-    return col_pass.where(F.col("_own") > 0).select(*KEY, (F.col("_sv") / F.col("_sw")).alias("v"))
+    if radius > tile:
+        raise ValueError("the window reaches beyond the neighbouring tiles")
+    weights = np.exp(-(np.arange(-radius, radius + 1) ** 2) / (2.0 * sigma * sigma))
+
+    def window_sums(x: np.ndarray) -> np.ndarray:
+        rows = sum(w * x[k : k + tile] for k, w in enumerate(weights))
+        return sum(w * rows[:, k : k + tile] for k, w in enumerate(weights))
+
+    def blur(key: tuple, table: pa.Table) -> pa.Table:
+        r, c = (table.column(name).to_numpy().astype(np.int64) - k.as_py() * tile for name, k in zip(("r", "c"), key[1:]))
+        value, present = np.zeros((2, tile + 2 * radius, tile + 2 * radius))
+        value[r + radius, c + radius], present[r + radius, c + radius] = table.column("v").to_numpy(), 1.0
+        own = (r >= 0) & (r < tile) & (c >= 0) & (c < tile)
+        at = r[own], c[own]
+        return table.select(KEY).filter(pa.array(own)).append_column("v", pa.array(window_sums(value)[at] / window_sums(present)[at]))
+
+    kind = ", ".join(f"{name} {cells.schema[name].dataType.simpleString()}" for name in KEY)
+    return bordered_tiles(cells, tile, radius).groupBy("grid_id", "tr", "tc").applyInArrow(blur, f"{kind}, v double")
 
 
 def fill_pits(cells: DataFrame) -> DataFrame:

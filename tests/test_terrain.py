@@ -97,6 +97,18 @@ def test_fill_pits_and_smoothing(spark):
     assert len(sm) == 30 and all(r.v == pytest.approx(3.0) for r in sm)
 
 
+@pytest.mark.parametrize("tile", [4, 256])
+def test_smoothing_equals_the_window_sum(spark, tile):
+    rng = random.Random(6)
+    values = {(r, c): rng.random() * 50 for r in range(-5, 9) for c in range(13) if rng.random() < 0.8}
+    surface = spark.createDataFrame([(1, r, c, v) for (r, c), v in values.items()], "grid_id bigint, r int, c int, v double")
+    found = {(x.r, x.c): x.v for x in grid.gaussian_smooth(surface, 1.2, tile=tile).collect()}
+    assert found.keys() == values.keys()
+    for (r, c), v in found.items():
+        near = [(math.exp(-((i - r) ** 2 + (j - c) ** 2) / 2.88), x) for (i, j), x in values.items() if max(abs(i - r), abs(j - c)) <= 4]
+        assert v == pytest.approx(sum(w * x for w, x in near) / sum(w for w, _ in near))
+
+
 def pnpoly(rings, x, y):
     inside = False
     for ring in rings:
