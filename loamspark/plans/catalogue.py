@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loamspark.plans.ingest import _PROFILE_CTE, SOIL_SENSOR, ingest_frame
 from loamspark.plans.soil import DEPTHS
-from loamspark.session import output_dir, path_exists
+from loamspark.session import materialize, output_dir, path_exists
 from loamspark.sources.sinks import publish
 from loamspark.sources.tables import read_table
 
@@ -75,22 +75,37 @@ KEY = ["download", "site", "ts", "variable"]
 
 
 def append_observations(spark: SparkSession, facts: DataFrame, path: str) -> DataFrame:
-    """Appends the facts not stored yet; rerunning with the same rows adds nothing."""
+    """Appends any long records not stored yet; rerunning with the same rows adds nothing."""
     new = facts.join(spark.read.parquet(path).select(*KEY), KEY, "left_anti") if path_exists(spark, path) else facts
     new.dropDuplicates(KEY).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 
+def without_stored(profile: DataFrame, stored: DataFrame) -> DataFrame:
+    """``profile`` without the values whose records are in ``stored`` already.
+
+    Records are compared by site and time, with one flag per depth, so the join
+    handles a ninth of them.
+    """
+    place = ["download", "site", "ts"]
+    has = stored.groupBy(*place).agg(*[F.max(F.col("variable") == f"VWC_{d}").alias(f"has_{d}") for d in DEPTHS])
+    values = [F.when(~F.coalesce(f"has_{d}", F.lit(False)), F.col(f"vwc_{d}")).alias(f"vwc_{d}") for d in DEPTHS]
+    return profile.join(has, place, "left").select(*place, *values)
+
+
 def observation_facts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Appends the ingested profile as long observation records (idempotent); returns them.
 
     The returned records are those of this data, not the stored copies: the
     table may already hold the same keys from another data set, which are
-    kept as they are and not appended again.
+    kept as they are and not appended again.  The profile has one row per
+    download, site and time, so its records need no search for repeated keys.
     """
-    facts = observation_rows(ingest_frame(spark, folder))
-    append_observations(spark, facts, observation_table_path(spark, out_dir))
-    return facts
+    profile = materialize(ingest_frame(spark, folder))
+    path = observation_table_path(spark, out_dir)
+    new = without_stored(profile, spark.read.parquet(path)) if path_exists(spark, path) else profile
+    observation_rows(new).write.mode("append").parquet(path)
+    return observation_rows(profile)
 
 
 # Reference SQL (DuckDB); the test suite compares the jobs above with it.

@@ -115,3 +115,36 @@ def test_observation_append_is_idempotent(spark, scratch):
     table = catalogue.append_observations(spark, again, path)
     got = sorted((r.download, r.variable, r.value) for r in table.collect())
     assert got == [("d1", "VWC_12", 31.0), ("d1", "VWC_2", 30.0), ("d2", "VWC_2", 28.0)]
+
+
+def test_observation_facts_add_only_missing_records(spark, scratch):
+    from loamspark.plans import catalogue
+
+    folder = logger_folder(spark, os.path.join(scratch, "tables"))
+    out = os.path.join(scratch, "out")
+    path = catalogue.observation_table_path(spark, out)
+    t = dt.datetime(2018, 4, 28)
+    ddl = "download string, site string, ts timestamp_ntz, variable string, value double, unit string, method string, medium string, equipment_id string"
+    # Made-up record under a key that the downloads report too, with another value.
+    spark.createDataFrame([(FILE_A, "4a", t, "VWC_2", -5.0, "%", "Sentek", "soil", "4a_Sentek")], ddl).write.parquet(path)
+    for _ in range(2):
+        facts = catalogue.observation_facts(spark, folder, out)
+        assert sorted(r.value for r in facts.collect()) == [30.0, 31.0, 32.0, 41.0, 42.0]
+        assert sorted(r.value for r in spark.read.parquet(path).collect()) == [-5.0, 31.0, 32.0, 41.0, 42.0]
+
+
+def test_observation_facts_are_not_regrouped(spark, scratch, capsys):
+    from loamspark.plans import catalogue
+
+    folder = logger_folder(spark, os.path.join(scratch, "tables"))
+    catalogue.observation_facts(spark, folder, os.path.join(scratch, "out")).explain()
+    shown = capsys.readouterr().out
+    assert "Generate" in shown and "Aggregate" not in shown and "Exchange" not in shown
+
+
+def test_two_channels_of_one_depth_fail(spark, scratch):
+    folder = logger_folder(spark, scratch)
+    run = ingest.LoggerIngest.of_folder(spark, folder)
+    run.matches = run.matches.unionByName(run.matches)
+    with pytest.raises(Exception, match="two channels give one site"):
+        run.profile().collect()
