@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from loamspark.functions.timeparse import parse_timestamp, shift_hours
 from loamspark.operators.aggregates import strict_sum
+from loamspark.operators.joins import lookup
 from loamspark.plans.ingest import PROFILE_COLUMNS, LoggerIngest
 from loamspark.plans.soil import CLOCK_OFFSET_HOURS, DEPTHS, VWC_COLUMNS
 from loamspark.plans.streamflow import parse_flow_rows, resolve_flow_days
-from loamspark.session import checkpoint_dir, output_dir, table_path
-from loamspark.sources.logger import download_date
+from loamspark.session import checkpoint_dir, materialize, output_dir, table_path
+from loamspark.sources.logger import FIRST_DATA_LINE, download_date
 from loamspark.sources.tables import read_table
 from loamspark.streaming.buckets import read_buckets, replace_buckets, stage_batch
 
@@ -72,6 +73,22 @@ def _run(stream_writer, checkpoint: str) -> None:
 # Logger ingest
 
 
+def complete_downloads(staged: DataFrame) -> DataFrame:
+    """Lines of the downloads whose lines 1 to the highest are all present.
+
+    Only the few lines before the data are freed of repeats here.  A repeated
+    data line repeats its time, of which the ingest keeps one line anyway, so
+    the data lines need no shuffle of their own.
+    """
+    seen = staged.select("download", "line_no").distinct()
+    complete = seen.groupBy("download").agg(
+        F.min("line_no").alias("lo"), F.max("line_no").alias("hi"), F.count(F.lit(1)).alias("n")
+    ).where((F.col("lo") == 1) & (F.col("n") == F.col("hi"))).select("download")
+    is_data = F.col("line_no") >= FIRST_DATA_LINE
+    lines = staged.where(is_data).unionByName(staged.where(~is_data).dropDuplicates(["download", "line_no"]))
+    return lines.join(lookup(materialize(complete)), "download", "left_semi")
+
+
 def logger_stream_ingest(
     spark: SparkSession, folder: str, state_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -90,11 +107,8 @@ def logger_stream_ingest(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         lines = batch.select("download", "line_no", "text").withColumn("bucket", month)
-        staged = stage_batch(lines, base + "/staged_lines", batch_id).dropDuplicates(["download", "line_no"])
-        complete = staged.groupBy("download").agg(
-            F.min("line_no").alias("lo"), F.max("line_no").alias("hi"), F.count(F.lit(1)).alias("n")
-        ).where((F.col("lo") == 1) & (F.col("n") == F.col("hi")))
-        run = LoggerIngest(staged.join(complete, "download", "left_semi").drop("bucket"), wiring, design)
+        staged = stage_batch(lines, base + "/staged_lines", batch_id)
+        run = LoggerIngest(complete_downloads(staged.drop("bucket")), wiring, design)
         replace_buckets(run.profile().select(*PROFILE_COLUMNS).withColumn("bucket", month), base + "/profile")
         replace_buckets(run.rejects().withColumn("bucket", month), base + "/rejects")
 

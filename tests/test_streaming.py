@@ -71,3 +71,11 @@ def test_logger_ingest_after_a_stop(spark, data_root, scratch, monkeypatch):
     want = ingest.ingest_frame(spark, source)
     assert want.count() > 0
     assert_same(got, want.toPandas())
+
+
+def test_repeated_and_incomplete_downloads(spark):
+    # Made-up downloads: "a" came twice, "b" lacks its line 3.
+    rows = [("a", i, f"line {i}") for i in range(1, 7)] * 2 + [("b", i, f"line {i}") for i in (1, 2, 4, 5, 6)]
+    got = jobs.complete_downloads(spark.createDataFrame(rows, "download string, line_no int, text string")).collect()
+    # Repeated data lines are left to the ingest, which keeps one line per time.
+    assert sorted((r.download, r.line_no) for r in got) == [("a", i) for i in (1, 2, 3, 4, 5, 5, 6, 6)]
