@@ -2,13 +2,10 @@
 
 A grid is the table ``(grid_id, r, c, v)``: row ``r`` grows southwards,
 column ``c`` eastwards, and no-data cells are absent.  A neighbourhood
-(stencil) is evaluated without self-joins: every cell sends its value to
-the cells that need it, tagged with its offset, and a grouped aggregate
-collects the values per target cell.  The cells are first hash-partitioned
-by square tiles, so nearly all messages meet their target in the same task
-and the map-side partial aggregate collapses them before the shuffle; only
-tile borders cross the network.  Tiles also split a very large grid into
-many bounded tasks.
+(stencil) is evaluated without self-joins: the cells are dealt into square
+tiles, each with a border of the cells around it, and a tile finds all its
+neighbours at once.  The cells are shuffled once, and a very large grid is
+split into many bounded tasks.
 """
 
 from __future__ import annotations
@@ -20,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 NODATA = -9999.0
 #: Tile side (cells) of the partitioning used by neighbourhood operations.
@@ -57,14 +55,44 @@ def offset_name(prefix: str, dr: int, dc: int) -> str:
     return f"{prefix}_{part(dr)}_{part(dc)}"
 
 
-def gather(cells: DataFrame, value: str, offsets: Sequence[tuple[int, int]], prefix: str = "z") -> DataFrame:
+def gather(cells: DataFrame, value: str, offsets: Sequence[tuple[int, int]], prefix: str = "z", tile: int = TILE) -> DataFrame:
     """Per cell of ``cells``, the ``value`` of the cells at each offset ``(dr, dc)``.
 
     Returns ``grid_id, r, c`` plus one column ``<prefix>_<dr>_<dc>`` per offset
     (null where that neighbour is absent) and the cell's own value as
-    ``<prefix>_p0_p0``.  Only cells of ``cells`` are returned.
+    ``<prefix>_p0_p0``.  Only cells of ``cells`` are returned, repeated ones
+    once, with their largest value.  Numbers are looked up in bordered tiles,
+    one task each; values of other types are sent from cell to cell.
     """
     offsets = list(dict.fromkeys([(0, 0), *offsets]))
+    if cells.schema[value].dataType != DoubleType():
+        return _gather_messages(cells, value, offsets, prefix)
+    border = max(max(abs(dr), abs(dc)) for dr, dc in offsets)
+    names = [offset_name(prefix, dr, dc) for dr, dc in offsets]
+
+    def look_up(key: tuple, table: pa.Table) -> pa.Table:
+        r, c = (table.column(name).to_numpy().astype(np.int64) - k.as_py() * tile + border for name, k in zip(("r", "c"), key[1:]))
+        width = tile + 2 * border
+        at, has = r * width + c, table.column("v").is_valid().to_numpy()
+        v = table.column("v").to_numpy()[has]
+        values, present = np.zeros(width * width), np.zeros(width * width, bool)
+        order = np.argsort(v, kind="stable")  # of repeated cells the largest value is written last
+        values[at[has][order]], present[at[has]] = v[order], True
+        inside = np.flatnonzero((r >= border) & (r < tile + border) & (c >= border) & (c < tile + border))
+        own, first = np.unique(at[inside], return_index=True)
+        out = table.select(KEY).take(pa.array(inside[first]))
+        for name, (dr, dc) in zip(names, offsets):
+            there = own + dr * width + dc
+            out = out.append_column(name, pa.array(values[there], mask=~present[there]))
+        return out
+
+    kind = ", ".join([*(f"{name} {cells.schema[name].dataType.simpleString()}" for name in KEY), *(f"{name} double" for name in names)])
+    tiles = bordered_tiles(cells.select(*KEY, F.col(value).alias("v")), tile, border)
+    return tiles.groupBy("grid_id", "tr", "tc").applyInArrow(look_up, kind)
+
+
+def _gather_messages(cells: DataFrame, value: str, offsets: list[tuple[int, int]], prefix: str) -> DataFrame:
+    """``gather`` for values of any type: every cell sends its value to the cells that need it."""
     tags = F.array(*[F.struct(F.lit(dr).alias("dr"), F.lit(dc).alias("dc")) for dr, dc in offsets])
     src = tile_partition(cells.select("grid_id", "r", "c", F.col(value).alias("_v")))
     sent = src.select("grid_id", "r", "c", "_v", F.explode(tags).alias("_o")).select(

@@ -225,3 +225,19 @@ def test_quantile_classes(spark):
     df = spark.createDataFrame([(i, float(v)) for i, v in enumerate([1, 2, 3, 4, 5, 6, 7, 8, 9, 10])], "plot bigint, x double")
     got = {r.plot: r["class"] for r in spatial.quantile_classes(df, "x").collect()}
     assert got[0] == 1 and got[1] == 1 and got[9] == 5 and sorted(set(got.values())) == [1, 2, 3, 4, 5]
+
+
+def test_neighbours_across_tiles_and_repeated_cells(spark, capsys):
+    # Made-up grid with negative rows, a hole and one cell that comes twice.
+    value = {(r, c): float(10 * r + c) for r in range(-4, 5) for c in range(7) if (r, c) != (1, 2)}
+    rows = [(1, r, c, v) for (r, c), v in value.items()] + [(1, 0, 3, -99.0), (2, 0, 0, 5.0)]
+    cells = spark.createDataFrame(rows, "grid_id long, r int, c int, v double")
+    offsets = [(0, 1), (-1, -1), (2, 0)]
+    found = grid.gather(cells, "v", offsets, tile=3)
+    got = {(x.r, x.c): x for x in found.where("grid_id = 1").collect()}
+    assert set(got) == set(value) and found.count() == len(value) + 1
+    for (r, c), row in got.items():
+        assert row.z_p0_p0 == value[r, c]
+        assert [row[grid.offset_name("z", dr, dc)] for dr, dc in offsets] == [value.get((r + dr, c + dc)) for dr, dc in offsets]
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1  # cells are shuffled once
