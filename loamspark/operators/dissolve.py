@@ -1,11 +1,10 @@
 """Dissolving labelled cells into polygons.
 
 The boundary of a region of unit cells is the set of cell sides not shared
-with a cell of the same label.  Each cell emits its four sides, directed
-around the cell; a side shared by two cells of one label cancels, which a
-grouped count on the undirected side finds (a balanced shuffle keyed by
-side).  The surviving sides are chained into rings by pointer jumping on
-their successor links, so the work is spread by side, not by region.
+with a cell of the same label.  Each cell looks at its four neighbours and
+emits only the sides where the label changes, directed around the cell.  These
+sides are chained into rings by pointer jumping on their successor links, so
+the work is spread by side, not by region.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loamspark.operators import grid
 from loamspark.session import RoundFiles, materialize
 
 #: Rounds allowed for pointer doubling along a ring (2^64 exceeds any ring).
@@ -26,21 +26,16 @@ def boundary_sides(labelled: DataFrame, label: str) -> DataFrame:
     """Directed boundary sides ``(grid_id, label, x1, y1, x2, y2)`` of each region."""
     x, y = F.col("c"), F.col("r")
     corners = [(x, y), (x + 1, y), (x + 1, y + 1), (x, y + 1)]
+    across = [(-1, 0), (0, 1), (1, 0), (0, -1)]  # the neighbour beyond each side
+    own = F.col(grid.offset_name("n", 0, 0))
     sides = F.array(
         *[
-            F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2"))
-            for a, b in zip(corners, corners[1:] + corners[:1])
+            F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2"), (~own.eqNullSafe(F.col(grid.offset_name("n", *to)))).alias("_edge"))
+            for a, b, to in zip(corners, corners[1:] + corners[:1], across)
         ]
     )
-    s = labelled.select("grid_id", label, F.inline(sides))
-    key = F.struct(
-        F.least(F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")), F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))).alias("a"),
-        F.greatest(F.struct(F.col("x1").alias("x"), F.col("y1").alias("y")), F.struct(F.col("x2").alias("x"), F.col("y2").alias("y"))).alias("b"),
-    )
-    counted = s.groupBy("grid_id", label, key.alias("_k")).agg(
-        F.count(F.lit(1)).alias("_n"), F.first(F.struct("x1", "y1", "x2", "y2")).alias("_d")
-    )
-    return counted.where(F.col("_n") == 1).select("grid_id", label, "_d.x1", "_d.y1", "_d.x2", "_d.y2")
+    near = grid.gather(labelled, label, across, prefix="n")
+    return near.select("grid_id", own.alias(label), F.inline(F.filter(sides, lambda s: s["_edge"]))).drop("_edge")
 
 
 def _side_id(x: Column, y: Column, direction: Column) -> Column:

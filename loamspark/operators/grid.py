@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
+from pyspark.sql.types import DoubleType, LongType
 
 NODATA = -9999.0
 #: Tile side (cells) of the partitioning used by neighbourhood operations.
@@ -61,11 +61,11 @@ def gather(cells: DataFrame, value: str, offsets: Sequence[tuple[int, int]], pre
     Returns ``grid_id, r, c`` plus one column ``<prefix>_<dr>_<dc>`` per offset
     (null where that neighbour is absent) and the cell's own value as
     ``<prefix>_p0_p0``.  Only cells of ``cells`` are returned, repeated ones
-    once, with their largest value.  Numbers are looked up in bordered tiles,
-    one task each; values of other types are sent from cell to cell.
+    once, with their largest value.  Doubles and longs are looked up in bordered
+    tiles, one task each; values of other types are sent from cell to cell.
     """
     offsets = list(dict.fromkeys([(0, 0), *offsets]))
-    if cells.schema[value].dataType != DoubleType():
+    if cells.schema[value].dataType not in (DoubleType(), LongType()):
         return _gather_messages(cells, value, offsets, prefix)
     border = max(max(abs(dr), abs(dc)) for dr, dc in offsets)
     names = [offset_name(prefix, dr, dc) for dr, dc in offsets]
@@ -74,8 +74,8 @@ def gather(cells: DataFrame, value: str, offsets: Sequence[tuple[int, int]], pre
         r, c = (table.column(name).to_numpy().astype(np.int64) - k.as_py() * tile + border for name, k in zip(("r", "c"), key[1:]))
         width = tile + 2 * border
         at, has = r * width + c, table.column("v").is_valid().to_numpy()
-        v = table.column("v").to_numpy()[has]
-        values, present = np.zeros(width * width), np.zeros(width * width, bool)
+        v = table.column("v").drop_null().to_numpy()
+        values, present = np.zeros(width * width, v.dtype), np.zeros(width * width, bool)
         order = np.argsort(v, kind="stable")  # of repeated cells the largest value is written last
         values[at[has][order]], present[at[has]] = v[order], True
         inside = np.flatnonzero((r >= border) & (r < tile + border) & (c >= border) & (c < tile + border))
@@ -86,8 +86,9 @@ def gather(cells: DataFrame, value: str, offsets: Sequence[tuple[int, int]], pre
             out = out.append_column(name, pa.array(values[there], mask=~present[there]))
         return out
 
-    kind = ", ".join([*(f"{name} {cells.schema[name].dataType.simpleString()}" for name in KEY), *(f"{name} double" for name in names)])
-    tiles = bordered_tiles(cells.select(*KEY, F.col(value).alias("v")), tile, border)
+    number = cells.schema[value].dataType.simpleString()
+    kind = ", ".join([*(f"{name} {cells.schema[name].dataType.simpleString()}" for name in KEY), *(f"{name} {number}" for name in names)])
+    tiles = bordered_tiles(cells.select(*KEY, F.col(value).alias("v")), tile, border, number=number)
     return tiles.groupBy("grid_id", "tr", "tc").applyInArrow(look_up, kind)
 
 
@@ -145,7 +146,7 @@ def d8_target(nb: DataFrame) -> DataFrame:
     )
 
 
-def bordered_tiles(cells: DataFrame, tile: int, border: int, shift: int = 0) -> DataFrame:
+def bordered_tiles(cells: DataFrame, tile: int, border: int, shift: int = 0, number: str = "double") -> DataFrame:
     """Cells with the tile ``(tr, tc)`` they lie in, and once more for every tile they lie within ``border`` cells of."""
 
     def place(name: str, d: int) -> Column:
@@ -153,7 +154,7 @@ def bordered_tiles(cells: DataFrame, tile: int, border: int, shift: int = 0) ->
 
     around = (-border, 0, border)
     tiles = F.array_distinct(F.array(*[F.struct(place("r", i).alias("tr"), place("c", j).alias("tc")) for i in around for j in around]))
-    return cells.select(*KEY, F.col("v").cast("double").alias("v"), F.inline(tiles))
+    return cells.select(*KEY, F.col("v").cast(number).alias("v"), F.inline(tiles))
 
 
 def gaussian_smooth(cells: DataFrame, sigma: float = 3.0, radius: int | None = None, tile: int = TILE) -> DataFrame:

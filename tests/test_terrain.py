@@ -241,3 +241,19 @@ def test_neighbours_across_tiles_and_repeated_cells(spark, capsys):
         assert [row[grid.offset_name("z", dr, dc)] for dr, dc in offsets] == [value.get((r + dr, c + dc)) for dr, dc in offsets]
     found.explain()
     assert capsys.readouterr().out.count("Exchange") == 1  # cells are shuffled once
+
+
+def test_boundary_sides_come_from_neighbours(spark, capsys):
+    from loamspark.operators.dissolve import boundary_sides
+
+    # Made-up labels too large for a double to tell apart.
+    one, other = (1 << 60) + 1, (1 << 60) + 2
+    cells = spark.createDataFrame([(1, 0, 0, one), (1, 0, 1, one), (1, 0, 2, other)], "grid_id long, r int, c int, label long")
+    sides = boundary_sides(cells, "label")
+    got = sorted((x.label, x.x1, x.y1, x.x2, x.y2) for x in sides.collect())
+    assert got == [
+        (one, 0, 0, 1, 0), (one, 0, 1, 0, 0), (one, 1, 0, 2, 0), (one, 1, 1, 0, 1), (one, 2, 0, 2, 1), (one, 2, 1, 1, 1),
+        (other, 2, 0, 3, 0), (other, 2, 1, 2, 0), (other, 3, 0, 3, 1), (other, 3, 1, 2, 1),
+    ]
+    sides.explain()
+    assert "Aggregate" not in capsys.readouterr().out  # inner sides are never sorted or counted
