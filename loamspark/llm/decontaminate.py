@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loamspark.llm import rawtext
+from loamspark.llm.batches import short
 
 #: Words in a row that count as a benchmark passage.
 WINDOW = 10
@@ -177,7 +178,7 @@ def find_passages(docs: DataFrame, items: DataFrame, text: str = "text", column:
         tables = compile_patterns(part.column("item_id").to_pylist(), part.column("text"), window)
 
         def search(batches: Iterator[pa.RecordBatch], tables=tables, earlier=block > 0) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in short(batches):
                 if len(batch):
                     yield _search(batch, text, tables, column, earlier)
 

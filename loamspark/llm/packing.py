@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loamspark.llm import tokens
+from loamspark.llm.batches import short, small_batches
 from loamspark.session import materialize
 
 #: Tokens in a sequence, the id that ends a document, and pieces packed together.
@@ -59,7 +60,7 @@ def document_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = tokens.TextTokenizer(definition)
-        for batch in batches:
+        for batch in short(batches):
             row, start, length, crc, total = [], [], [], [], []
             for i, ids in enumerate(tokenizer.encode(batch.column(1))):
                 ids = np.append(ids, np.uint32(END_ID)).astype("<u4")
@@ -78,7 +79,8 @@ def document_pieces(docs: DataFrame, definition: str, sequence: int = SEQUENCE)
 
 def pack_documents(docs: DataFrame, definition: str, sequence: int = SEQUENCE, group: int | None = None) -> DataFrame:
     """Every piece of every document with its sequence and its offset there."""
-    pieces = materialize(document_pieces(docs, definition, sequence))
+    with small_batches(docs.sparkSession):
+        pieces = materialize(document_pieces(docs, definition, sequence))
     groups = pieces.count() // (group or GROUP) + 1
 
     def pack(pdf: pd.DataFrame) -> pd.DataFrame:

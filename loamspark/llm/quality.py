@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loamspark.llm import rawtext
+from loamspark.llm.batches import short
 from loamspark.session import RoundFiles
 
 #: Labelled rows used for fitting and calibration, at most.
@@ -124,8 +125,8 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", features: in
     width = len(statistics(np.zeros(0, np.uint8), np.zeros(2, np.int64))[0])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [statistics(raw, offsets) for _, raw, offsets in rawtext.chunks(batch.column("text"))]
+        for batch in short(batches):
+            found = [statistics(raw, offsets) for _, raw, offsets in rawtext.chunks(batch.column("text"), rawtext.SHORT_CHUNK_BYTES)]
             if found:
                 rows = pa.FixedSizeListArray.from_arrays(pa.array(np.concatenate(found).ravel()), width).cast(pa.list_(pa.float64()))
                 yield pa.RecordBatch.from_arrays([rows, batch.column("label"), batch.column("fold")], names=["x", "label", "fold"])
@@ -172,8 +173,8 @@ def with_score(docs: DataFrame, model: Model, column: str = "score") -> DataFram
     """``docs`` with the chance that each text is of good quality."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [model.score(statistics(raw, offsets)) for _, raw, offsets in rawtext.chunks(batch.column("text"))]
+        for batch in short(batches):
+            found = [model.score(statistics(raw, offsets)) for _, raw, offsets in rawtext.chunks(batch.column("text"), rawtext.SHORT_CHUNK_BYTES)]
             if found:
                 yield rawtext.with_columns(batch, **{column: pa.array(np.concatenate(found))})
 

@@ -1,8 +1,10 @@
 """Repeated passages against comparing every start with every other."""
 
 import random
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from loamspark.llm import repeats
@@ -66,3 +68,17 @@ def test_only_passages_of_full_length_go(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     got = {r.doc_id: r.repeats.kept for r in repeats.remove_repeats(docs, as_text=True).collect()}
     assert got == {0: texts[0], 1: texts[1], 2: texts[2].replace(full, ""), 3: texts[3].replace(full, "")}
+
+
+def test_a_block_is_parsed_in_little_memory(spark):
+    rng = random.Random(4)
+    texts = ["".join(rng.choices("abcdefgh \n", k=3000)) for _ in range(2000)]
+    (block,) = repeats.read_blocks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)).collect()
+    data = pa.py_buffer(bytes(block.data))
+    tracemalloc.start()
+    try:
+        repeats._first_keys(data)
+        most = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert most < 8 * sum(map(len, texts))
